@@ -1,0 +1,90 @@
+"""Building blocks of the DuckDB SQL that states what several jobs return.
+
+The statements read the input tables as views named after them (tick_log,
+fx_responses, ...). They restate the rules independently of the Spark code,
+and the tests compare each job with its statement.
+"""
+
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), "
+NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def tick_time(json_col: str) -> str:
+    """SQL for the tick time of a JSON object column: ISO-8601 text, offset applied, else NULL."""
+    s = f"json_extract_string({json_col}, '$.timestamp')"
+    return (
+        f"CASE WHEN json_type({json_col}, '$.timestamp') = 'VARCHAR' AND regexp_matches({s}, '{ISO_DATETIME}') "
+        f"THEN try_cast(CASE WHEN regexp_matches({s}, '{ISO_OFFSET}') THEN {s} ELSE {s} || '+00:00' END AS TIMESTAMPTZ) END"
+    )
+
+
+def fx_time(text: str) -> str:
+    """SQL for a publication time like 'Tue, 02 Jan 2024 00:02:31 +0000', NULL when unparseable."""
+    return (
+        f"CASE WHEN regexp_matches({text}, '{WEEKDAY}') THEN "
+        f"try_strptime(regexp_replace({text}, '{WEEKDAY}', ''), '%d %b %Y %H:%M:%S %z') END"
+    )
+
+
+def utc_day(ts: str) -> str:
+    return f"CAST(timezone('UTC', {ts}) AS DATE)"
+
+
+def number(json_col: str, path: str) -> str:
+    """SQL for the number at a JSON path as DOUBLE, NULL unless it is a JSON number."""
+    return (
+        f"CASE WHEN json_type({json_col}, '{path}') IN {NUMBER_TYPES} "
+        f"THEN CAST(json_extract({json_col}, '{path}') AS DOUBLE) END"
+    )
+
+
+CORE_TICKS_CTE = f"""
+core_lines AS (
+  SELECT DISTINCT ON (log_file, line_no) log_file, line_no, feed, line
+  FROM tick_log WHERE feed = 'core-usd'
+),
+core_obj AS (
+  SELECT log_file, line_no,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j
+  FROM core_lines
+),
+core_ticks AS (
+  SELECT log_file, line_no,
+         {tick_time('j')} AS "timestamp",
+         {number('j', '$.bitcoin.usd')} AS BTC_usd,
+         {number('j', '$.ethereum.usd')} AS ETH_usd
+  FROM core_obj
+)"""
+
+FX_USABLE_CTE = f"""
+fx_distinct AS (
+  SELECT DISTINCT ON (fetch_id) * FROM fx_responses
+),
+fx_obj AS (
+  SELECT fetch_id, base, requested_at, fetched_at, http_status, body,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j
+  FROM fx_distinct
+),
+fx_parsed AS (
+  SELECT *,
+         json_extract_string(j, '$.result') AS result,
+         json_extract_string(j, '$.base_code') AS base_code,
+         {fx_time("json_extract_string(j, '$.time_last_update_utc')")} AS published_at,
+         {fx_time("json_extract_string(j, '$.time_next_update_utc')")} AS next_update_at
+  FROM fx_obj
+),
+fx_usable AS (
+  SELECT * FROM fx_parsed
+  WHERE j IS NOT NULL AND result = 'success' AND base_code IS NOT NULL
+    AND json_type(j, '$.rates') = 'OBJECT' AND published_at IS NOT NULL
+),
+usd_mad AS (
+  SELECT fetch_id, published_at, {number('j', '$.rates.MAD')} AS rate
+  FROM fx_usable WHERE base_code = 'USD' AND json_type(j, '$.rates.MAD') IN {NUMBER_TYPES}
+),
+usd_mad_day AS (
+  SELECT {utc_day('published_at')} AS rate_date, arg_max(rate, (published_at, fetch_id)) AS rate
+  FROM usd_mad GROUP BY 1
+)"""
