@@ -30,8 +30,18 @@ def replace_content(spark: SparkSession, name: str, df: DataFrame, root: str, pa
     target = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     w.parquet(target)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
     spark.catalog.refreshTable(name)
     return target
+
+
+def switch_view(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
+    """Point view ``name`` at the Parquet dataset at ``path`` in one catalog update.
+
+    Used when a rewrite changes the layout (for instance new partition
+    columns), which a table's fixed schema could not follow.
+    """
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
