@@ -197,3 +197,14 @@ def run_repair_target_conversions(spark: SparkSession, root: str) -> DataFrame:
     files.write_parquet(fixed.select(*schemas.ENRICHED_COLUMNS), out)
     inputs.log.info("repair: %s", dict(obs.get))
     return spark.read.parquet(out)
+
+
+def run_quote_anomaly_model(spark: SparkSession, root: str, train_until: str = "2024-02-15",
+                            threshold: float = 8.0) -> DataFrame:
+    """Learn per-series return behaviour on ticks before ``train_until`` and score the ticks after it."""
+    from tickflow.operators import anomaly
+
+    rets = anomaly.returns(inputs.quotes(spark, root))
+    cut = F.to_timestamp(F.lit(train_until))
+    model = anomaly.fit(rets.where(F.col("tick_time") < cut))
+    return anomaly.score(rets.where(F.col("tick_time") >= cut), model, threshold)
