@@ -72,6 +72,11 @@ def core_ticks(lines: DataFrame, assets=schemas.CORE_ASSETS, quote: str = schema
     return lines.select("log_file", "line_no", *cols)
 
 
+def _number(v):
+    """A VARIANT number as DOUBLE; NULL for JSON null and for anything that is not a number."""
+    return F.when(J.is_number(v), F.try_variant_get(v, "$", "double"))
+
+
 def flatten_quotes_long(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per line, configured asset present in it, and configured currency present under it.
 
@@ -90,7 +95,7 @@ def flatten_quotes_long(lines: DataFrame, feeds: DataFrame) -> DataFrame:
             lambda c: F.struct(
                 a.alias("asset_id"),
                 c.alias("currency"),
-                F.try_variant_get(F.try_element_at(inner, c), "$", "double").alias("price"),
+                _number(F.try_element_at(inner, c)).alias("price"),
             ),
         )
 

@@ -166,3 +166,8 @@ SELECT coalesce(s.tick_date, t.tick_date) AS tick_date, coalesce(ticks, 0) AS ti
        coalesce(target_rows_without_rate, 0) AS target_rows_without_rate
 FROM src s FULL JOIN tgt t ON s.tick_date = t.tick_date
 """
+
+ENRICHED_TICKS_DAY_RATE_DATED_SQL = f"""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS tick_date, *
+FROM ({ENRICHED_TICKS_DAY_RATE_SQL})
+"""

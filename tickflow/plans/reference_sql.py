@@ -88,3 +88,103 @@ usd_mad_day AS (
   SELECT {utc_day('published_at')} AS rate_date, arg_max(rate, (published_at, fetch_id)) AS rate
   FROM usd_mad GROUP BY 1
 )"""
+
+
+LOG_LINES_CTE = f"""
+log_lines AS (
+  SELECT DISTINCT ON (log_file, line_no) log_file, line_no, feed, line FROM tick_log
+),
+log_obj AS (
+  SELECT log_file, line_no, feed, line,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j
+  FROM log_lines
+),
+log_parsed AS (
+  SELECT *, CASE WHEN j IS NOT NULL THEN {tick_time('j')} END AS tick_time FROM log_obj
+)"""
+
+LONG_QUOTES_CTE = f"""
+feed_cfg AS (
+  SELECT feed_id AS feed, list_distinct(asset_ids) AS asset_ids, list_distinct(vs_currencies) AS vs FROM feeds
+),
+quote_assets AS (
+  SELECT p.log_file, p.line_no, p.feed, p.tick_time, p.j, unnest(f.asset_ids) AS asset_id, f.vs
+  FROM log_parsed p JOIN feed_cfg f USING (feed) WHERE p.j IS NOT NULL
+),
+quote_objs AS (
+  SELECT *, json_extract(j, '$."' || asset_id || '"') AS aj FROM quote_assets
+),
+quote_cells AS (
+  SELECT log_file, line_no, feed, tick_time, asset_id, aj, unnest(vs) AS currency
+  FROM quote_objs WHERE json_type(aj) = 'OBJECT'
+),
+long_quotes AS (
+  SELECT log_file, line_no, feed, tick_time, asset_id, currency,
+         CASE WHEN json_type(aj, '$."' || currency || '"') IN {NUMBER_TYPES}
+              THEN CAST(json_extract(aj, '$."' || currency || '"') AS DOUBLE) END AS price
+  FROM quote_cells WHERE list_contains(json_keys(aj), currency)
+)"""
+
+RESPONSES_CTE = """
+resp AS (
+  SELECT DISTINCT ON (response_id) * FROM price_responses
+),
+resp_obj AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j FROM resp
+),
+resp_checked AS (
+  SELECT *,
+         CASE WHEN body IS NULL OR body = '' THEN 'no_body'
+              WHEN j IS NULL THEN 'not_object'
+              WHEN list_contains(json_keys(j), 'error') THEN 'error_key'
+              WHEN list_contains(json_keys(j), 'status') THEN 'status_key'
+              ELSE 'accepted' END AS reason
+  FROM resp_obj
+)"""
+
+RATE_HISTORY_CTE = f"""
+rate_entries AS (
+  SELECT u.fetch_id, u.base_code AS base, u.published_at, u.next_update_at, x.k AS currency,
+         json_type(u.j, '$.rates."' || x.k || '"') AS t,
+         CAST(json_extract(u.j, '$.rates."' || x.k || '"') AS DOUBLE) AS rate
+  FROM fx_usable u, unnest(json_keys(u.j, '$.rates')) AS x(k)
+),
+rate_history AS (
+  SELECT base, currency, CAST(timezone('UTC', published_at) AS DATE) AS rate_date, rate, published_at, next_update_at
+  FROM rate_entries WHERE t IN {NUMBER_TYPES}
+  QUALIFY row_number() OVER (PARTITION BY base, currency, CAST(timezone('UTC', published_at) AS DATE)
+                             ORDER BY published_at DESC, fetch_id DESC) = 1
+)"""
+
+
+ENRICHED_LATEST_CTE = """
+latest_rate AS (
+  SELECT rate, CAST(timezone('UTC', published_at) AS DATE) AS d
+  FROM usd_mad ORDER BY published_at DESC, fetch_id DESC LIMIT 1
+),
+enriched AS (
+  SELECT t."timestamp", t.BTC_usd, t.ETH_usd, l.rate AS RATE, t.ETH_usd * l.rate AS ETH_MAD,
+         t.BTC_usd * l.rate AS BTC_MAD, strftime(l.d, '%Y-%m-%d') AS EXCH_time, t.log_file, t.line_no
+  FROM core_ticks t LEFT JOIN latest_rate l ON CAST(timezone('UTC', t."timestamp") AS DATE) = l.d
+),
+target_mark AS (
+  SELECT max("timestamp") AS m FROM loaded_prices
+),
+staged AS (
+  SELECT e.* FROM enriched e, target_mark
+  WHERE e."timestamp" IS NOT NULL AND (target_mark.m IS NULL OR e."timestamp" > target_mark.m)
+),
+staged_once AS (
+  SELECT * FROM staged QUALIFY row_number() OVER (PARTITION BY "timestamp" ORDER BY log_file, line_no) = 1
+),
+new_rows AS (
+  SELECT * FROM staged_once
+  WHERE "timestamp" NOT IN (SELECT "timestamp" FROM loaded_prices WHERE "timestamp" IS NOT NULL)
+)"""
+
+ENRICHED_HISTORY_CTE = """
+enriched_history AS (
+  SELECT t."timestamp", t.BTC_usd, t.ETH_usd, r.rate AS RATE, t.ETH_usd * r.rate AS ETH_MAD,
+         t.BTC_usd * r.rate AS BTC_MAD, strftime(r.rate_date, '%Y-%m-%d') AS EXCH_time, t.log_file, t.line_no
+  FROM core_ticks t LEFT JOIN usd_mad_day r ON CAST(timezone('UTC', t."timestamp") AS DATE) = r.rate_date
+)"""

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tickflow import schemas, session
 from tickflow.operators import logstats, market, rates, requests, responses, target, ticks
 from tickflow.plans import inputs
+from tickflow.plans.reference_sql import (
+    CORE_TICKS_CTE, ENRICHED_HISTORY_CTE, FX_USABLE_CTE, LOG_LINES_CTE, LONG_QUOTES_CTE, NUMBER_TYPES, RATE_HISTORY_CTE, RESPONSES_CTE,
+)
+from tickflow.plans.reference_sql import number as number_sql
 from tickflow.sources import files, tables
 
 
@@ -208,3 +212,211 @@ def run_quote_anomaly_model(spark: SparkSession, root: str, train_until: str = "
     cut = F.to_timestamp(F.lit(train_until))
     model = anomaly.fit(rets.where(F.col("tick_time") < cut))
     return anomaly.score(rets.where(F.col("tick_time") >= cut), model, threshold)
+
+
+# --- DuckDB statements of what the reports return (see reference_sql) ----------------------
+
+VALIDATED_RESPONSES_SQL = f"""
+WITH {RESPONSES_CTE}
+SELECT response_id, feed, reason = 'accepted' AS accepted, reason FROM resp_checked
+"""
+
+ERROR_RESPONSE_BREAKDOWN_SQL = f"""
+WITH {RESPONSES_CTE}
+SELECT feed, CAST(timezone('UTC', requested_at) AS DATE) AS request_date, http_status, reason, count(*) AS responses
+FROM resp_checked GROUP BY ALL
+"""
+
+RATE_HISTORY_SQL = f"""
+WITH {FX_USABLE_CTE}, {RATE_HISTORY_CTE}
+SELECT * FROM rate_history
+"""
+
+FX_PUBLICATIONS_SQL = f"""
+WITH {FX_USABLE_CTE},
+numeric_counts AS (
+  SELECT u.fetch_id, count(*) FILTER (WHERE json_type(u.j, '$.rates."' || x.k || '"') IN {NUMBER_TYPES}) AS n
+  FROM fx_usable u, unnest(json_keys(u.j, '$.rates')) AS x(k) GROUP BY u.fetch_id
+),
+mad AS (
+  SELECT fetch_id, {number_sql('j', '$.rates.MAD')} AS mad FROM fx_usable
+)
+SELECT u.base_code AS base, u.published_at, count(*) AS fetches, min(u.fetched_at) AS first_fetched_at,
+       max(u.fetched_at) AS last_fetched_at, CAST(max(coalesce(c.n, 0)) AS INTEGER) AS currencies,
+       arg_max(m.mad, u.fetch_id) FILTER (WHERE m.mad IS NOT NULL) AS mad_rate
+FROM fx_usable u LEFT JOIN numeric_counts c USING (fetch_id) JOIN mad m USING (fetch_id)
+GROUP BY 1, 2
+"""
+
+QUARANTINED_FX_SQL = f"""
+WITH {FX_USABLE_CTE},
+checked AS (
+  SELECT fetch_id, base, http_status,
+         CASE WHEN body IS NULL OR body = '' THEN 'no_body'
+              WHEN j IS NULL THEN 'not_json'
+              WHEN result IS NULL OR result <> 'success' THEN 'error_result'
+              WHEN published_at IS NULL THEN 'bad_time'
+              WHEN coalesce(json_type(j, '$.rates') <> 'OBJECT', true)
+                   OR coalesce(json_type(j, '$.rates.MAD') NOT IN {NUMBER_TYPES}, true) THEN 'missing_target'
+         END AS reason
+  FROM fx_parsed
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+FX_MISSING_DAYS_SQL = f"""
+WITH {FX_USABLE_CTE},
+bases AS (SELECT DISTINCT base_code AS base FROM fx_usable),
+days AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 1 DAY) AS t(d)),
+pub AS (SELECT DISTINCT base_code AS base, CAST(timezone('UTC', published_at) AS DATE) AS d FROM fx_usable),
+fetches AS (
+  SELECT base, CAST(timezone('UTC', requested_at) AS DATE) AS d, count(DISTINCT fetch_id) AS n FROM fx_responses GROUP BY 1, 2
+)
+SELECT b.base, days.d AS missing_date, coalesce(f.n, 0) AS fetches_that_day
+FROM bases b CROSS JOIN days
+LEFT JOIN pub ON pub.base = b.base AND pub.d = days.d
+LEFT JOIN fetches f ON f.base = b.base AND f.d = days.d
+WHERE pub.d IS NULL
+"""
+
+FX_RATE_CHANGES_SQL = f"""
+WITH {FX_USABLE_CTE}, {RATE_HISTORY_CTE},
+w AS (
+  SELECT base, currency, rate_date, rate,
+         lag(rate_date) OVER (PARTITION BY base, currency ORDER BY rate_date) AS prev_rate_date,
+         lag(rate) OVER (PARTITION BY base, currency ORDER BY rate_date) AS prev_rate
+  FROM rate_history
+)
+SELECT *, CASE WHEN prev_rate <> 0 THEN rate / prev_rate - 1 END AS change,
+       CAST(rate_date - prev_rate_date AS INTEGER) AS gap_days
+FROM w
+"""
+
+CROSS_RATES_SQL = f"""
+WITH {FX_USABLE_CTE}, {RATE_HISTORY_CTE},
+usd AS (SELECT rate_date, currency, rate FROM rate_history WHERE base = 'USD')
+SELECT a.rate_date, a.currency AS from_currency, b.currency AS to_currency, b.rate / a.rate AS rate
+FROM usd a JOIN usd b ON a.rate_date = b.rate_date AND a.currency <> b.currency
+WHERE a.rate <> 0
+"""
+
+TARGET_HIGH_WATER_MARK_SQL = """
+SELECT max("timestamp") AS mark, count(*) AS target_rows, count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamps
+FROM loaded_prices
+"""
+
+TARGET_DUPLICATE_KEYS_SQL = """
+SELECT "timestamp", copies, versions FROM (
+  SELECT "timestamp", sum(n) AS copies, count(*) AS versions
+  FROM (SELECT *, count(*) AS n FROM loaded_prices WHERE "timestamp" IS NOT NULL
+        GROUP BY "timestamp", BTC_usd, ETH_usd, RATE, ETH_MAD, BTC_MAD, EXCH_time) GROUP BY 1
+) WHERE copies > 1
+"""
+
+DISTINCT_TARGET_ROWS_SQL = """
+SELECT DISTINCT "timestamp", BTC_usd, ETH_usd, RATE, ETH_MAD, BTC_MAD, EXCH_time FROM loaded_prices
+"""
+
+TARGET_TABLE_SQL = """
+SELECT "timestamp", BTC_usd, ETH_usd, RATE, ETH_MAD, BTC_MAD, EXCH_time FROM loaded_prices
+"""
+
+LONG_QUOTES_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE}
+SELECT * FROM long_quotes
+"""
+
+DEDUPED_TICKS_SQL = f"""
+WITH {LOG_LINES_CTE}
+SELECT feed, tick_time, count(*) AS copies, count(DISTINCT line) AS distinct_texts,
+       arg_min(log_file, (log_file, line_no)) AS log_file, arg_min(line_no, (log_file, line_no)) AS line_no,
+       arg_min(line, (log_file, line_no)) AS line
+FROM log_parsed WHERE j IS NOT NULL AND tick_time IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_LINES_SQL = f"""
+WITH {LOG_LINES_CTE},
+h AS (
+  SELECT log_file, line_no, feed, tick_time,
+         CAST(regexp_extract(log_file, 'dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE)
+           + to_hours(CAST(regexp_extract(log_file, '-(\\d{{2}})(-retry)?\\.jsonl$', 1) AS INTEGER)) AS fh,
+         date_trunc('hour', timezone('UTC', tick_time)) AS th
+  FROM log_parsed WHERE j IS NOT NULL AND tick_time IS NOT NULL
+)
+SELECT log_file, line_no, feed, tick_time, timezone('UTC', fh) AS file_hour,
+       CAST(floor(epoch(fh - th) / 3600) AS INTEGER) AS lateness_hours, ends_with(log_file, '-retry.jsonl') AS is_retry
+FROM h WHERE fh > th + INTERVAL 1 HOUR
+"""
+
+HOURLY_CANDLES_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE},
+one AS (
+  SELECT feed, asset_id, currency, tick_time, arg_min(price, (log_file, line_no)) AS price
+  FROM long_quotes WHERE tick_time IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT feed, asset_id, currency, timezone('UTC', date_trunc('hour', timezone('UTC', tick_time))) AS hour_start,
+       arg_min(price, tick_time) AS open, max(price) AS high, min(price) AS low, arg_max(price, tick_time) AS close,
+       count(*) AS quotes
+FROM one GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_PRICE_SUMMARY_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE}, {FX_USABLE_CTE},
+q AS (SELECT *, CAST(timezone('UTC', tick_time) AS DATE) AS trade_date FROM long_quotes
+      WHERE currency = 'usd' AND tick_time IS NOT NULL AND price IS NOT NULL),
+g AS (
+  SELECT asset_id, trade_date, arg_min(price, (tick_time, log_file, line_no)) AS open, max(price) AS high,
+         min(price) AS low, arg_max(price, (tick_time, log_file, line_no)) AS close, count(*) AS quotes,
+         count(DISTINCT feed) AS feeds
+  FROM q GROUP BY 1, 2
+)
+SELECT g.*, g.close * r.rate AS close_mad FROM g LEFT JOIN usd_mad_day r ON r.rate_date = g.trade_date
+"""
+
+RESPONSE_LATENCY_DAILY_SQL = f"""
+WITH {RESPONSES_CTE},
+l AS (SELECT feed, CAST(timezone('UTC', requested_at) AS DATE) AS request_date, fetched_at,
+             (epoch_us(fetched_at) - epoch_us(requested_at)) / 1000.0 AS ms FROM resp)
+SELECT feed, request_date, count(ms) AS responses,
+       quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms,
+       count(*) FILTER (WHERE fetched_at IS NULL) AS timeouts
+FROM l GROUP BY 1, 2
+"""
+
+RECONCILED_TARGET_SQL = f"""
+WITH {CORE_TICKS_CTE}, {FX_USABLE_CTE}, {ENRICHED_HISTORY_CTE},
+s AS (SELECT * FROM enriched_history WHERE "timestamp" IS NOT NULL),
+t AS (SELECT * FROM loaded_prices WHERE "timestamp" IS NOT NULL),
+sc AS (SELECT "timestamp", count(*) AS n FROM s GROUP BY 1),
+tc AS (SELECT "timestamp", count(*) AS n FROM t GROUP BY 1),
+matched AS (
+  SELECT DISTINCT s."timestamp" FROM s JOIN t ON s."timestamp" = t."timestamp"
+   AND s.BTC_usd IS NOT DISTINCT FROM t.BTC_usd AND s.ETH_usd IS NOT DISTINCT FROM t.ETH_usd
+),
+j AS (
+  SELECT coalesce(sc."timestamp", tc."timestamp") AS "timestamp", coalesce(sc.n, 0) AS source_rows,
+         coalesce(tc.n, 0) AS target_rows, m."timestamp" IS NOT NULL AS is_matched
+  FROM sc FULL JOIN tc ON sc."timestamp" = tc."timestamp"
+  LEFT JOIN matched m ON m."timestamp" = coalesce(sc."timestamp", tc."timestamp")
+)
+SELECT "timestamp", 'missing' AS status, source_rows, target_rows FROM j WHERE source_rows > 0 AND target_rows = 0
+UNION ALL SELECT "timestamp", 'extra', source_rows, target_rows FROM j WHERE target_rows > 0 AND source_rows = 0
+UNION ALL SELECT "timestamp", 'repeated', source_rows, target_rows FROM j WHERE target_rows > 1
+UNION ALL SELECT "timestamp", 'price_mismatch', source_rows, target_rows FROM j
+  WHERE source_rows > 0 AND target_rows > 0 AND NOT is_matched
+"""
+
+REPAIRED_TARGET_SQL = f"""
+WITH {FX_USABLE_CTE},
+j AS (
+  SELECT p.*, r.rate AS day_rate, r.rate_date,
+         p.RATE IS NULL AND p."timestamp" IS NOT NULL AND r.rate IS NOT NULL AS fix
+  FROM loaded_prices p LEFT JOIN usd_mad_day r ON CAST(timezone('UTC', p."timestamp") AS DATE) = r.rate_date
+)
+SELECT "timestamp", BTC_usd, ETH_usd,
+       CASE WHEN fix THEN day_rate ELSE RATE END AS RATE,
+       CASE WHEN fix THEN ETH_usd * day_rate ELSE ETH_MAD END AS ETH_MAD,
+       CASE WHEN fix THEN BTC_usd * day_rate ELSE BTC_MAD END AS BTC_MAD,
+       CASE WHEN fix THEN strftime(rate_date, '%Y-%m-%d') ELSE EXCH_time END AS EXCH_time
+FROM j
+"""
