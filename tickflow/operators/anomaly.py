@@ -22,7 +22,7 @@ MAD_SCALE = 1.4826
 
 def returns(quotes: DataFrame, chunk: str = "day") -> DataFrame:
     """Log return of each quote against the previous tick of its series (positive prices only)."""
-    q = market.one_per_tick(quotes).where(F.col("price") > 0)
+    q = sequences.materialize(market.one_per_tick(quotes).where(F.col("price") > 0))
     p = sequences.previous_row(q, SERIES, ["tick_time"], ["price"], "tick_time", chunk)
     return p.select(
         *SERIES, "tick_time", "log_file", "line_no", "price",

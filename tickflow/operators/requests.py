@@ -24,7 +24,9 @@ def error_streaks(resp: DataFrame, min_run: int = 3, chunk: str = "day") -> Data
     Each failure is tagged with the last accepted answer before it (an
     anchor), so a run is a group of failures sharing one anchor.
     """
-    c = responses.classify(resp)
+    c = sequences.materialize(
+        responses.classify(resp).select("feed", "requested_at", "response_id", "accepted", "fetched_at")
+    )
     tagged = sequences.last_marked(
         c, ["feed"], ["requested_at", "response_id"], F.col("accepted"), "requested_at", chunk
     )

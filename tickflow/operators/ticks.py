@@ -86,20 +86,24 @@ def flatten_quotes_long(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """
     parsed = parse_log(lines).where(F.col("obj").isNotNull())
     joined = parsed.join(feeds.select("feed", "asset_ids", "vs_currencies"), "feed")
-
-    def asset_quotes(a):
-        inner = J.as_object(F.try_element_at(F.col("obj"), a))
-        present = F.filter(F.col("vs_currencies"), lambda c: F.coalesce(F.map_contains_key(inner, c), F.lit(False)))
-        return F.transform(
-            present,
+    # Each configured asset's object is converted once per line, then its
+    # configured currencies are read from that map.
+    assets = F.filter(
+        F.transform(
+            F.col("asset_ids"),
+            lambda a: F.struct(a.alias("a"), J.as_object(F.try_element_at(F.col("obj"), a)).alias("m")),
+        ),
+        lambda e: e["m"].isNotNull(),
+    )
+    quotes = F.flatten(F.transform(
+        assets,
+        lambda e: F.transform(
+            F.filter(F.col("vs_currencies"), lambda c: F.map_contains_key(e["m"], c)),
             lambda c: F.struct(
-                a.alias("asset_id"),
-                c.alias("currency"),
-                _number(F.try_element_at(inner, c)).alias("price"),
+                e["a"].alias("asset_id"), c.alias("currency"), _number(F.try_element_at(e["m"], c)).alias("price")
             ),
-        )
-
-    quotes = F.flatten(F.transform(F.col("asset_ids"), asset_quotes))
+        ),
+    ))
     return joined.select("log_file", "line_no", "feed", "tick_time", F.inline(quotes)).select(
         "log_file", "line_no", "feed", "tick_time", "asset_id", "currency", "price"
     )

@@ -21,10 +21,13 @@ COLUMNS = schemas.ENRICHED_COLUMNS
 DATED_COLUMNS = ["tick_date", *COLUMNS]
 
 
-def write_enriched(df: DataFrame, path: str, name: str = "enriched") -> dict:
+def write_enriched(df: DataFrame, path: str, name: str = "enriched", files_per_day: int = 2) -> dict:
     """Replace the date-partitioned enriched dataset at ``path`` and return its counts.
 
-    Counts come from the write itself (an observation), not from an extra pass.
+    Rows are hashed on (tick_date, a bucket of the line id) before the write,
+    so each day is written by ``files_per_day`` tasks: the file count stays
+    bounded, and a busy day is still spread over several tasks. Counts come
+    from the write itself (an observation), not from an extra pass.
     """
     obs = Observation(name)
     observed = df.observe(
@@ -33,7 +36,9 @@ def write_enriched(df: DataFrame, path: str, name: str = "enriched") -> dict:
         F.count_if(F.col("RATE").isNotNull()).alias("rows_with_rate"),
         F.count_if(F.col("timestamp").isNull()).alias("rows_null_timestamp"),
     )
-    files.write_parquet(observed.withColumn("tick_date", utc_date(F.col("timestamp"))), path, "tick_date")
+    dated = observed.withColumn("tick_date", utc_date(F.col("timestamp")))
+    bucket = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(files_per_day))
+    files.write_parquet(dated.repartition("tick_date", bucket).sortWithinPartitions("timestamp"), path, "tick_date")
     counts = dict(obs.get)
     log.info("%s: wrote %s rows to %s", name, counts, path)
     return counts
