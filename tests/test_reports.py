@@ -20,6 +20,15 @@ CASES = [
     ("run_hourly_candles", "HOURLY_CANDLES_SQL"),
     ("run_daily_price_summary", "DAILY_PRICE_SUMMARY_SQL"),
     ("run_response_latency_daily", "RESPONSE_LATENCY_DAILY_SQL"),
+    ("run_quarantine_bad_lines", "QUARANTINED_LINES_SQL"),
+    ("run_feed_daily_stats", "FEED_DAILY_STATS_SQL"),
+    ("run_duplicate_line_report", "DUPLICATE_LINE_REPORT_SQL"),
+    ("run_feed_coverage", "FEED_COVERAGE_SQL"),
+    ("run_schema_drift_report", "SCHEMA_DRIFT_SQL"),
+    ("run_delisted_asset_quotes", "DELISTED_QUOTES_SQL"),
+    ("run_infer_tick_schema", "INFERRED_SCHEMA_SQL"),
+    ("run_cross_feed_divergence", "CROSS_FEED_DIVERGENCE_SQL"),
+    ("run_poll_gaps", "POLL_GAPS_SQL"),
 ]
 
 
@@ -63,3 +72,8 @@ def test_error_streaks_brute_force(spark, root):
     got = [tuple(r) for r in reports.run_error_streaks(spark, root, min_run=2).collect()]
     assert sorted(got) == sorted(want)
     assert want, "the data should hold at least one run of two failures"
+
+
+def test_multi_currency_matches_sql(spark, root):
+    from tickflow.plans import enrichment
+    assert_same(enrichment.run_enrich_multi_currency(spark, root), root, reports.MULTI_CURRENCY_SQL)

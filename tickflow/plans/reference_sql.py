@@ -104,12 +104,12 @@ log_parsed AS (
 )"""
 
 LONG_QUOTES_CTE = f"""
-feed_cfg AS (
+long_cfg AS (
   SELECT feed_id AS feed, list_distinct(asset_ids) AS asset_ids, list_distinct(vs_currencies) AS vs FROM feeds
 ),
 quote_assets AS (
   SELECT p.log_file, p.line_no, p.feed, p.tick_time, p.j, unnest(f.asset_ids) AS asset_id, f.vs
-  FROM log_parsed p JOIN feed_cfg f USING (feed) WHERE p.j IS NOT NULL
+  FROM log_parsed p JOIN long_cfg f USING (feed) WHERE p.j IS NOT NULL
 ),
 quote_objs AS (
   SELECT *, json_extract(j, '$."' || asset_id || '"') AS aj FROM quote_assets
@@ -188,3 +188,15 @@ enriched_history AS (
          t.BTC_usd * r.rate AS BTC_MAD, strftime(r.rate_date, '%Y-%m-%d') AS EXCH_time, t.log_file, t.line_no
   FROM core_ticks t LEFT JOIN usd_mad_day r ON CAST(timezone('UTC', t."timestamp") AS DATE) = r.rate_date
 )"""
+
+
+def path(*keys: str) -> str:
+    """SQL for a JSON path of quoted keys; each argument is an SQL string expression."""
+    return "'$' || " + " || ".join(f"'.\"' || {k} || '\"'" for k in keys)
+
+
+FEED_CFG_CTE = """
+feed_cfg AS (
+  SELECT feed_id AS feed, list_distinct(asset_ids) AS asset_ids, list_distinct(vs_currencies) AS vs, poll_seconds
+  FROM feeds
+)"""

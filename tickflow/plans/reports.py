@@ -11,7 +11,9 @@ from tickflow.plans import inputs
 from tickflow.plans.reference_sql import (
     CORE_TICKS_CTE, ENRICHED_HISTORY_CTE, FX_USABLE_CTE, LOG_LINES_CTE, LONG_QUOTES_CTE, NUMBER_TYPES, RATE_HISTORY_CTE, RESPONSES_CTE,
 )
+from tickflow.plans.reference_sql import FEED_CFG_CTE, path
 from tickflow.plans.reference_sql import number as number_sql
+from tickflow.plans.reference_sql import tick_time as tick_time_sql
 from tickflow.sources import files, tables
 
 
@@ -420,3 +422,149 @@ SELECT "timestamp", BTC_usd, ETH_usd,
        CASE WHEN fix THEN strftime(rate_date, '%Y-%m-%d') ELSE EXCH_time END AS EXCH_time
 FROM j
 """
+
+_P = path
+
+QUARANTINED_LINES_SQL = f"""
+WITH {LOG_LINES_CTE},
+r AS (
+  SELECT log_file, line_no, feed, line,
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN tick_time IS NULL THEN 'bad_timestamp'
+              WHEN NOT coalesce(len(list_filter(json_keys(j), lambda k:
+                     json_type(j, {_P('k')}) = 'OBJECT'
+                     AND len(list_filter(json_keys(j, {_P('k')}), lambda c: json_type(j, {_P('k', 'c')}) IN {NUMBER_TYPES})) > 0
+                   )) > 0, false) THEN 'no_prices' END AS reason
+  FROM log_parsed
+)
+SELECT log_file, line_no, feed, reason, line FROM r WHERE reason IS NOT NULL
+"""
+
+FEED_DAILY_STATS_SQL = f"""
+WITH {LOG_LINES_CTE}, {FEED_CFG_CTE},
+d AS (
+  SELECT p.*, CAST(timezone('UTC', p.tick_time) AS DATE) AS tick_date, f.asset_ids, f.vs
+  FROM log_parsed p LEFT JOIN feed_cfg f USING (feed) WHERE p.j IS NOT NULL AND p.tick_time IS NOT NULL
+),
+x AS (
+  SELECT *,
+         coalesce(len(list_filter(asset_ids, lambda a: NOT list_contains(json_keys(j), a))) > 0, false) AS missing,
+         coalesce(list_sum(list_transform(asset_ids, lambda a:
+             len(list_filter(vs, lambda c: json_type(j, {_P('a', 'c')}) = 'NULL')))), 0) AS nulls
+  FROM d
+)
+SELECT feed, tick_date, count(*) AS lines, count(DISTINCT tick_time) AS ticks,
+       count(*) FILTER (WHERE missing) AS lines_missing_asset, sum(nulls) AS null_prices,
+       min(tick_time) AS first_tick, max(tick_time) AS last_tick
+FROM x GROUP BY 1, 2
+"""
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+WITH per_line AS (
+  SELECT log_file, line_no, count(*) AS copies, any_value(feed) AS feed, any_value(line) AS line FROM tick_log GROUP BY 1, 2
+),
+o AS (SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j FROM per_line),
+p AS (SELECT *, CASE WHEN j IS NOT NULL THEN {tick_time_sql('j')} END AS tick_time FROM o),
+d AS (SELECT *, CAST(timezone('UTC', tick_time) AS DATE) AS tick_date FROM p)
+SELECT feed, tick_date, sum(copies) AS table_rows, count(*) AS lines,
+       count(*) FILTER (WHERE ends_with(log_file, '-retry.jsonl')) AS retry_lines,
+       count(DISTINCT tick_time) AS distinct_ticks,
+       CASE WHEN tick_date IS NOT NULL THEN count(*) - count(DISTINCT tick_time) END AS repeated_lines
+FROM d GROUP BY feed, tick_date
+"""
+
+FEED_COVERAGE_SQL = f"""
+WITH {LOG_LINES_CTE}, {FEED_CFG_CTE},
+configured AS (SELECT feed, unnest(asset_ids) AS asset_id, vs FROM feed_cfg),
+objs AS (SELECT feed, j FROM log_parsed WHERE j IS NOT NULL),
+counts AS (
+  SELECT c.feed, c.asset_id, count(o.j) AS lines,
+         count(o.j) FILTER (WHERE len(list_filter(c.vs, lambda v: json_type(o.j, {_P('c.asset_id', 'v')}) IN {NUMBER_TYPES})) > 0)
+           AS lines_with_price
+  FROM configured c LEFT JOIN objs o ON o.feed = c.feed GROUP BY 1, 2
+)
+SELECT feed, asset_id, lines, lines_with_price, CASE WHEN lines > 0 THEN lines_with_price / lines END AS coverage FROM counts
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH {LOG_LINES_CTE}, {FEED_CFG_CTE},
+l AS (SELECT p.*, f.asset_ids, f.vs FROM log_parsed p JOIN feed_cfg f USING (feed) WHERE p.j IS NOT NULL),
+top_keys AS (SELECT feed, tick_time, j, asset_ids, vs, unnest(json_keys(j)) AS k FROM l),
+nested AS (
+  SELECT feed, tick_time, k, unnest(json_keys(j, {_P('k')})) AS s, vs
+  FROM top_keys WHERE list_contains(asset_ids, k) AND json_type(j, {_P('k')}) = 'OBJECT'
+),
+paths AS (
+  SELECT feed, tick_time, k AS key_path FROM top_keys WHERE k <> 'timestamp' AND NOT list_contains(asset_ids, k)
+  UNION ALL
+  SELECT feed, tick_time, k || '.' || s FROM nested WHERE NOT list_contains(vs, s)
+)
+SELECT feed, key_path, count(*) AS lines, min(tick_time) AS first_seen, max(tick_time) AS last_seen FROM paths GROUP BY 1, 2
+"""
+
+DELISTED_QUOTES_SQL = f"""
+WITH {LOG_LINES_CTE},
+d AS (SELECT asset_id, delisted_on FROM assets WHERE delisted_on IS NOT NULL),
+hits AS (
+  SELECT p.feed, d.asset_id, d.delisted_on, p.tick_time
+  FROM log_parsed p JOIN d ON list_contains(json_keys(p.j), d.asset_id)
+  WHERE p.j IS NOT NULL AND p.tick_time IS NOT NULL AND CAST(timezone('UTC', p.tick_time) AS DATE) > d.delisted_on
+    AND json_type(p.j, {_P('d.asset_id')}) = 'OBJECT'
+    AND len(list_filter(json_keys(p.j, {_P('d.asset_id')}), lambda c: json_type(p.j, {_P('d.asset_id', 'c')}) IN {NUMBER_TYPES})) > 0
+)
+SELECT feed, asset_id, delisted_on, count(*) AS quotes_after, min(tick_time) AS first_after, max(tick_time) AS last_after
+FROM hits GROUP BY 1, 2, 3
+"""
+
+INFERRED_SCHEMA_SQL = f"""
+WITH {LOG_LINES_CTE},
+l AS (SELECT feed, j FROM log_parsed WHERE j IS NOT NULL),
+top_keys AS (SELECT feed, j, unnest(json_keys(j)) AS k FROM l),
+paths AS (
+  SELECT feed, k AS field, json_type(j, {_P('k')}) AS t FROM top_keys
+  UNION ALL
+  SELECT feed, k || '.' || s, json_type(j, {_P('k', 's')}) FROM (
+    SELECT feed, j, k, unnest(json_keys(j, {_P('k')})) AS s FROM top_keys WHERE json_type(j, {_P('k')}) = 'OBJECT'
+  )
+)
+SELECT feed, field, count(*) AS lines,
+       CASE WHEN bool_or(t = 'OBJECT') THEN 'object'
+            WHEN bool_or(t = 'ARRAY') THEN 'array'
+            WHEN bool_or(t = 'VARCHAR') THEN 'string'
+            WHEN bool_or(t = 'BOOLEAN') AND bool_or(t IN {NUMBER_TYPES}) THEN 'string'
+            WHEN bool_or(t = 'DOUBLE') THEN 'double'
+            WHEN bool_or(t IN {NUMBER_TYPES}) THEN 'bigint'
+            WHEN bool_or(t = 'BOOLEAN') THEN 'boolean'
+            ELSE 'null' END AS value_type
+FROM paths GROUP BY 1, 2
+"""
+
+CROSS_FEED_DIVERGENCE_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE},
+g AS (
+  SELECT asset_id, currency, timezone('UTC', date_trunc('minute', timezone('UTC', tick_time))) AS minute_start,
+         count(DISTINCT feed) AS feeds, min(price) AS min_price, max(price) AS max_price
+  FROM long_quotes WHERE tick_time IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN min_price > 0 THEN max_price / min_price - 1 END AS spread FROM g WHERE feeds >= 2
+"""
+
+POLL_GAPS_SQL = f"""
+WITH {LOG_LINES_CTE}, {FEED_CFG_CTE},
+t AS (SELECT DISTINCT feed, tick_time FROM log_parsed WHERE j IS NOT NULL AND tick_time IS NOT NULL),
+w AS (SELECT feed, lag(tick_time) OVER (PARTITION BY feed ORDER BY tick_time) AS gap_start, tick_time AS gap_end FROM t)
+SELECT w.feed, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM w JOIN feed_cfg f USING (feed)
+WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 5 * f.poll_seconds
+"""
+
+MULTI_CURRENCY_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE}, {FX_USABLE_CTE}, {RATE_HISTORY_CTE},
+usd AS (SELECT rate_date, currency, rate FROM rate_history WHERE base = 'USD'),
+q AS (SELECT *, CAST(timezone('UTC', tick_time) AS DATE) AS d, unnest(['MAD', 'EUR']) AS target FROM long_quotes)
+SELECT q.log_file, q.line_no, q.feed, q.tick_time, q.asset_id, q.currency, q.price, q.target,
+       CASE WHEN a.rate IS NOT NULL AND b.rate IS NOT NULL THEN q.d END AS rate_date,
+       CASE WHEN a.rate IS NOT NULL AND b.rate IS NOT NULL THEN q.price * b.rate / a.rate END AS converted
+FROM q LEFT JOIN usd a ON a.rate_date = q.d AND a.currency = upper(q.currency)
+       LEFT JOIN usd b ON b.rate_date = q.d AND b.currency = q.target
+"""
