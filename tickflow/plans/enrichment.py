@@ -90,16 +90,21 @@ def run_export_enriched_json(spark: SparkSession, root: str) -> DataFrame:
     return files.read_json(spark, out, schemas.ENRICHED_SCHEMA)
 
 
-def run_sample_enriched_audit(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A reproducible Bernoulli sample of the history-enriched rows for manual audit.
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, id_cols) -> DataFrame:
+    """Keep each row independently with probability ``fraction``, decided by a seeded hash of its id.
 
-    Each row is kept independently with probability ``fraction``; the sample is
-    taken from the materialized dataset so the same seed gives the same rows.
+    The decision depends only on the row's identity and the seed, not on how
+    the data is split into files or partitions, so the same seed on the same
+    input always gives the same sample, with no shuffle.
     """
-    out = session.work_dir(spark, "enriched-history")
-    write_enriched(inputs.enriched_history(spark, root), out)
-    data = read_enriched(spark, out).select(*COLUMNS, "log_file", "line_no")
-    return data.sample(withReplacement=False, fraction=fraction, seed=seed).select(*COLUMNS)
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return df.where(u < F.lit(fraction))
+
+
+def run_sample_enriched_audit(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """A reproducible random sample of the history-enriched rows for manual audit."""
+    data = inputs.enriched_history(spark, root)
+    return bernoulli_sample(data, fraction, seed, schemas.LINEAGE_COLUMNS).select(*COLUMNS)
 
 
 def run_rate_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
