@@ -215,3 +215,22 @@ def cross_rates(history: DataFrame, base: str = "USD") -> DataFrame:
     return pairs.select(
         "rate_date", "from_currency", "to_currency", F.try_divide("to_rate", "from_rate").alias("rate")
     )
+
+
+def fx_records(parsed: DataFrame, targets=("MAD",)) -> DataFrame:
+    """One FX record per usable response and target currency.
+
+    Columns: ``base/target`` (pair label such as 'USD/MAD'), rate (NULL when
+    the target is missing), datetime and time_next_update (UTC, whole
+    seconds, no zone), plus fetch_id.
+    """
+    from tickflow.functions.time import format_fx_time
+
+    t = usable(parsed).withColumn("target", F.explode(F.array(*[F.lit(x) for x in targets])))
+    return t.select(
+        "fetch_id",
+        F.concat_ws("/", F.col("base_code"), F.col("target")).alias("base/target"),
+        F.try_element_at(F.col("rates"), F.col("target")).alias("rate"),
+        format_fx_time(F.col("published_at")).alias("datetime"),
+        format_fx_time(F.col("next_update_at")).alias("time_next_update"),
+    )
