@@ -77,3 +77,26 @@ def test_error_streaks_brute_force(spark, root):
 def test_multi_currency_matches_sql(spark, root):
     from tickflow.plans import enrichment
     assert_same(enrichment.run_enrich_multi_currency(spark, root), root, reports.MULTI_CURRENCY_SQL)
+
+
+def test_stuck_quotes_brute_force(spark, root):
+    """Runs of equal consecutive prices, against a direct scan of each ordered series."""
+    from tickflow.operators import market
+    from tickflow.plans import inputs
+    q = market.one_per_tick(inputs.quotes(spark, root)).select(*market.SERIES, "tick_time", "price").collect()
+    series = {}
+    for r in sorted(q, key=lambda r: (r["feed"], r["asset_id"], r["currency"], r["tick_time"])):
+        series.setdefault((r["feed"], r["asset_id"], r["currency"]), []).append((r["tick_time"], r["price"]))
+    for min_run in (2, 3):
+        want = []
+        for key, rows in series.items():
+            start = 0
+            for i in range(1, len(rows) + 1):
+                if i == len(rows) or rows[i][1] != rows[start][1]:
+                    if i - start >= min_run:
+                        want.append((*key, rows[start][0], rows[i - 1][0], i - start, rows[start][1]))
+                    start = i
+        got = [tuple(r) for r in reports.run_stuck_quotes(spark, root, min_run=min_run).collect()]
+        assert sorted(got) == sorted(want)
+        if min_run == 2:
+            assert want, "the data should hold at least one repeated price"
