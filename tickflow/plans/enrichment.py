@@ -12,7 +12,7 @@ from tickflow import schemas, session
 from tickflow.functions.time import utc_date
 from tickflow.operators import enrich, rates, ticks
 from tickflow.plans import inputs
-from tickflow.plans.reference_sql import CORE_TICKS_CTE, FX_USABLE_CTE
+from tickflow.plans.statements import CORE_TICKS_CTE, FX_USABLE_CTE
 from tickflow.sources import files, tables
 
 log = logging.getLogger("tickflow")
@@ -125,7 +125,7 @@ def run_rate_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# DuckDB statements of what the enrichment jobs return (see reference_sql).
+# DuckDB statements of what the enrichment jobs return (see statements).
 
 ENRICHED_TICKS_LATEST_RATE_SQL = f"""
 WITH {CORE_TICKS_CTE}, {FX_USABLE_CTE},

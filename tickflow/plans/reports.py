@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tickflow import schemas, session
 from tickflow.operators import logstats, market, rates, requests, responses, target, ticks
 from tickflow.plans import inputs
-from tickflow.plans.reference_sql import (
+from tickflow.plans.statements import (
     CORE_TICKS_CTE, ENRICHED_HISTORY_CTE, FX_USABLE_CTE, LOG_LINES_CTE, LONG_QUOTES_CTE, NUMBER_TYPES, RATE_HISTORY_CTE, RESPONSES_CTE,
 )
-from tickflow.plans.reference_sql import FEED_CFG_CTE, path
-from tickflow.plans.reference_sql import number as number_sql
-from tickflow.plans.reference_sql import tick_time as tick_time_sql
+from tickflow.plans.statements import FEED_CFG_CTE, path
+from tickflow.plans.statements import number as number_sql
+from tickflow.plans.statements import tick_time as tick_time_sql
 from tickflow.sources import files, tables
 
 
@@ -216,7 +216,7 @@ def run_quote_anomaly_model(spark: SparkSession, root: str, train_until: str = "
     return anomaly.score(rets.where(F.col("tick_time") >= cut), model, threshold)
 
 
-# --- DuckDB statements of what the reports return (see reference_sql) ----------------------
+# --- DuckDB statements of what the reports return (see statements) ----------------------
 
 VALIDATED_RESPONSES_SQL = f"""
 WITH {RESPONSES_CTE}

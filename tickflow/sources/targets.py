@@ -34,7 +34,7 @@ class ParquetTarget:
         df = self._df(spark)
         return None if df is None else df.agg(F.max(self.key)).first()[0]
 
-    def keys_between(self, spark: SparkSession, lo, hi) -> DataFrame:
+    def keys_between(self, spark: SparkSession, lo, hi, num_partitions: int = 1) -> DataFrame:
         k = F.col(self.key)
         return self.read(spark).select(self.key).where(k.between(F.lit(lo), F.lit(hi))).distinct()
 
