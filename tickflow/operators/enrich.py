@@ -54,6 +54,11 @@ def with_latest_rate(ticks: DataFrame, rate_date, rate: float, assets=schemas.CO
                     assets, quote, target)
 
 
+def on_day(ticks: DataFrame, day) -> DataFrame:
+    """Ticks of one UTC day; on a date-partitioned dataset the test prunes partitions and row groups."""
+    return ticks.where(utc_date(F.col("timestamp")) == F.lit(day))
+
+
 def with_day_rates(ticks: DataFrame, day_rates: DataFrame, assets=schemas.CORE_ASSETS,
                    quote=schemas.CORE_QUOTE, target=schemas.CORE_TARGET) -> DataFrame:
     """Convert each tick with the rate of its own UTC day (left join on the day).

@@ -72,7 +72,11 @@ def run_convert_with_last_known_rate(spark: SparkSession, root: str) -> DataFram
 def run_preview_rate_day(spark: SparkSession, root: str) -> DataFrame:
     """The first twenty enriched ticks of the rate's day, in time order, with their rank."""
     order = [F.col(c).asc_nulls_last() for c in ("timestamp", "BTC_usd", "ETH_usd")]
-    top = inputs.enriched_latest(spark, root).where(F.col("EXCH_time").isNotNull()).orderBy(*order).limit(20)
+    usable = inputs.usable_fx(spark, root)
+    rate_date, rate = inputs.latest_core_rate(usable)
+    core = ticks.core_ticks(inputs.lines(spark, root, schemas.CORE_FEED))
+    day = enrich.with_latest_rate(enrich.on_day(core, rate_date), rate_date, rate)
+    top = day.orderBy(*order).limit(20)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *COLUMNS)
 
