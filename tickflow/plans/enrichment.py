@@ -21,24 +21,32 @@ COLUMNS = schemas.ENRICHED_COLUMNS
 DATED_COLUMNS = ["tick_date", *COLUMNS]
 
 
-def write_enriched(df: DataFrame, path: str, name: str = "enriched", files_per_day: int = 2) -> dict:
+def write_enriched(df: DataFrame, path: str, name: str = "enriched", files_per_day: int = 2,
+                   deduplicated: bool = True) -> dict:
     """Replace the date-partitioned enriched dataset at ``path`` and return its counts.
 
     Rows are hashed on (tick_date, a bucket of the line id) before the write,
     so each day is written by ``files_per_day`` tasks: the file count stays
-    bounded, and a busy day is still spread over several tasks. Counts come
-    from the write itself (an observation), not from an extra pass.
+    bounded and a busy day is still spread over several tasks. Copies of a
+    line share its id and tick date, so with ``deduplicated=False`` the
+    repeats are removed after that same shuffle instead of in one of their
+    own. Counts come from the write itself (an observation), not from an
+    extra pass.
     """
+    dated = df.withColumn("tick_date", utc_date(F.col("timestamp"))).withColumn(
+        "_bucket", F.pmod(F.xxhash64("log_file", "line_no"), F.lit(files_per_day))
+    )
+    spread = dated.repartition("tick_date", "_bucket")
+    if not deduplicated:
+        spread = spread.dropDuplicates(["tick_date", "_bucket", "log_file", "line_no"])
     obs = Observation(name)
-    observed = df.observe(
+    observed = spread.drop("_bucket").observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("RATE").isNotNull()).alias("rows_with_rate"),
         F.count_if(F.col("timestamp").isNull()).alias("rows_null_timestamp"),
     )
-    dated = observed.withColumn("tick_date", utc_date(F.col("timestamp")))
-    bucket = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(files_per_day))
-    files.write_parquet(dated.repartition("tick_date", bucket).sortWithinPartitions("timestamp"), path, "tick_date")
+    files.write_parquet(observed.sortWithinPartitions("timestamp"), path, "tick_date")
     counts = dict(obs.get)
     log.info("%s: wrote %s rows to %s", name, counts, path)
     return counts
@@ -51,14 +59,14 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
 def run_enrich_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: enrich the core feed with the latest rate and replace the enriched dataset."""
     out = session.work_dir(spark, "enriched")
-    write_enriched(inputs.enriched_latest(spark, root), out)
+    write_enriched(inputs.enriched_latest(spark, root, distinct=False), out, deduplicated=False)
     return read_enriched(spark, out).select(*COLUMNS)
 
 
 def run_enrich_ticks_history(spark: SparkSession, root: str) -> DataFrame:
     """Enrich every core tick with its own day's rate, written partitioned by tick date."""
     out = session.work_dir(spark, "enriched-history")
-    write_enriched(inputs.enriched_history(spark, root), out)
+    write_enriched(inputs.enriched_history(spark, root, distinct=False), out, deduplicated=False)
     return read_enriched(spark, out).select(*COLUMNS)
 
 

@@ -18,12 +18,16 @@ class NoUsableRate(RuntimeError):
     """Raised before any write when no exchange-rate answer can give the target rate."""
 
 
-def lines(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
-    """Distinct log lines, optionally of one feed (the filter is pushed to the scan)."""
+def lines(spark: SparkSession, root: str, feed: str | None = None, distinct: bool = True) -> DataFrame:
+    """Log lines, optionally of one feed (the filter is pushed to the scan).
+
+    With ``distinct=False`` repeated deliveries are kept, for a caller that
+    removes them in a later shuffle of its own.
+    """
     log_ = tables.table(spark, root, "tick_log")
     if feed is not None:
         log_ = log_.where(F.col("feed") == feed)
-    return tables.log_lines(log_)
+    return tables.log_lines(log_) if distinct else log_
 
 
 def fx(spark: SparkSession, root: str) -> DataFrame:
@@ -43,17 +47,18 @@ def latest_core_rate(usable: DataFrame, base: str = "USD", target: str = schemas
     return row["rate_date"], float(row["rate"])
 
 
-def enriched_latest(spark: SparkSession, root: str) -> DataFrame:
+def enriched_latest(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Core-feed ticks converted with the latest rate, for that rate's day only."""
     rate_date, rate = latest_core_rate(usable_fx(spark, root))
     log.info("latest USD/MAD rate %s of %s", rate, rate_date)
-    return enrich.with_latest_rate(ticks.core_ticks(lines(spark, root, schemas.CORE_FEED)), rate_date, rate)
+    core = ticks.core_ticks(lines(spark, root, schemas.CORE_FEED, distinct))
+    return enrich.with_latest_rate(core, rate_date, rate)
 
 
-def enriched_history(spark: SparkSession, root: str) -> DataFrame:
+def enriched_history(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
     """Core-feed ticks converted with the rate of each tick's own UTC day."""
     day_rates = rates.day_rates(usable_fx(spark, root), "USD", schemas.CORE_TARGET)
-    return enrich.with_day_rates(ticks.core_ticks(lines(spark, root, schemas.CORE_FEED)), day_rates)
+    return enrich.with_day_rates(ticks.core_ticks(lines(spark, root, schemas.CORE_FEED, distinct)), day_rates)
 
 
 def quotes(spark: SparkSession, root: str) -> DataFrame:
