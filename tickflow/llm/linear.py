@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.texts import Memo, raw_texts, small_batches, windows, word_hashes
+from tickflow.llm.texts import Memo, in_short_batches, raw_texts, small_batches, windows, word_hashes
 
 BITS = 20
 
@@ -109,7 +109,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, features, most: int) ->
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(batch.column(name) for name in names), pa.array(found, pa.binary())],
                                              names=["doc_id", *names, "features"])
 
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *names).mapInArrow(
+    return in_short_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *names).mapInArrow(
         run, f"doc_id long, {kinds}, features binary")
 
 

@@ -15,7 +15,7 @@ import json
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickflow.llm.texts import small_batches
+from tickflow.llm.texts import in_short_batches, small_batches
 from tickflow.session import work_dir
 
 #: How byte-level BPE splits text before merging.
@@ -38,7 +38,7 @@ class ByteTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.special = [token["content"] for token in spec["added_tokens"]]
         # Printable bytes stand for themselves in the file; the others follow from code point 256.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -48,6 +48,10 @@ class ByteTokenizer:
                  if token not in self.special}
         self.merges = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids; a special token written out in the text counts as that token."""
         if any(token in text for token in self.special):
@@ -84,7 +88,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return in_short_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def _exact_fill(gap: int, free: np.ndarray) -> list[int] | None:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.boosting import BoostedTrees
-from tickflow.llm.texts import small_batches
+from tickflow.llm.texts import in_short_batches, small_batches
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -195,7 +195,7 @@ def _all_spans(text: str, model: SpanModel | None) -> list[tuple[str, int, int,
 def _with_column(docs: DataFrame, name: str, kind: str, make: Callable[[str | None], object], arrow: pa.DataType) -> DataFrame:
     """``docs`` with a column made from the text, in place of one of that name."""
     names = [x for x in docs.columns if x != name or name == "text"]
-    kept = docs.select(*names)
+    kept = in_short_batches(docs).select(*names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from tickflow.llm.texts import Memo, small_batches
+from tickflow.llm.texts import Memo, in_short_batches, small_batches
 
 #: Stands for a blank in pieces.
 MARK = "▁"
@@ -133,7 +133,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             ids = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return in_short_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -171,5 +171,5 @@ def round_trip_digests(docs: DataFrame, model_file: str) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), *map(pa.array, digests)],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_short_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm import linear
-from tickflow.llm.texts import raw_texts, small_batches
+from tickflow.llm.texts import in_short_batches, raw_texts, small_batches
 
 #: Most labelled documents the model learns from.
 MOST_LABELLED = 8000
@@ -38,7 +38,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     Null text counts as empty and gets the score of a text without words.
     """
-    docs = docs.drop("score")
+    docs = in_short_batches(docs.drop("score"))
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.texts import DEALT, dealt, gathered, hash_texts, raw_texts, share_of, small_batches, windows
+from tickflow.llm.texts import (
+    DEALT, dealt, gathered, hash_texts, in_short_batches, raw_texts, share_of, small_batches, windows)
 
 WINDOW = 13
 #: The longest block of which any window holds a whole one.
@@ -75,7 +76,7 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
     don't count against each other. ``parts`` is how many parts the work is dealt
     into; a part holds its share of the texts in memory.
     """
-    docs = docs.drop("n_words", "n_removed", "home").withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = in_short_batches(docs).drop("n_words", "n_removed", "home").withColumn("doc_id", F.col("doc_id").cast("long"))
     home = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int").alias("home")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import Forest, components
-from tickflow.llm.texts import BASE, DEALT, dealt, gathered, hash_texts, raw_texts, share_of, small_batches, windows
+from tickflow.llm.texts import (
+    BASE, DEALT, dealt, gathered, hash_texts, in_short_batches, raw_texts, share_of, small_batches, windows)
 from tickflow.session import work_dir
 
 SHINGLE = 5
@@ -228,7 +229,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, parts: int, block_sets:
     included. Null or blank texts have no shingles and link with nothing. Rows
     without an id stay, but lend no id to others. Repeated rows link with each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), "text")
     folder = work_dir(spark, "groups")
     memberships(docs).write.parquet(f"{folder}/members")
     members = spark.read.schema("doc_id long, n_shingles long, node long").parquet(f"{folder}/members")

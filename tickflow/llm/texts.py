@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 #: Odd multiplier of the polynomial window hash.
 BASE = 0x9E3779B97F4A7C15
@@ -21,7 +22,7 @@ BASE = 0x9E3779B97F4A7C15
 class Memo(dict):
     """Results of ``make`` by key; keeps the ``limit`` to 2 * ``limit`` latest keys."""
 
-    def __init__(self, make: Callable, limit: int = 200_000):
+    def __init__(self, make: Callable, limit: int = 50_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
@@ -39,7 +40,17 @@ class Memo(dict):
 WORD_HASHES = Memo(xxhash.xxh3_64_intdigest)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_short_batches(docs: DataFrame, rows: int = 500) -> DataFrame:
+    """The same table, in a session that hands at most ``rows`` rows to Python at once.
+
+    Both sides of that exchange keep buffers as large as the largest batch, and
+    the default of 10,000 rows is meant for rows without texts.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return docs
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
@@ -50,6 +61,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm import linear
-from tickflow.llm.texts import raw_texts, small_batches
+from tickflow.llm.texts import in_short_batches, raw_texts, small_batches
 
 MOST_LABELLED = 8000
 FOLDS = 4
@@ -71,4 +71,4 @@ def score(docs: DataFrame, chain: dict[str, np.ndarray]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.float64()) for x in zip(*rows, strict=True))],
                                              names=["doc_id", *chain])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(["doc_id long", *(f"`{name}` double" for name in chain)]))
+    return in_short_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(["doc_id long", *(f"`{name}` double" for name in chain)]))
