@@ -10,14 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of text"
+
 # Scalar type names that schema_of_variant reports for JSON numbers.
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FRACTIONAL = ["DOUBLE", "FLOAT"]
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT, NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first
+    of two elements of an array: with anything behind the value, the second one
+    is missing or not the last.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "string").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def as_object(v: Column) -> Column:
@@ -62,7 +71,3 @@ def numeric_entries(obj: Column) -> Column:
     kept = F.map_filter(obj, lambda k, x: is_number(x))
     return F.transform_values(kept, lambda k, x: F.try_variant_get(x, "$", "double"))
 
-
-def top_level_keys(obj: Column) -> Column:
-    """Keys of an object map, in sorted order."""
-    return F.map_keys(obj)

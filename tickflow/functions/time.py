@@ -6,13 +6,15 @@ read as UTC and ``to_date`` yields the UTC calendar day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time as the loggers write it: 'T' or one space between date
 # and time, whole seconds, an optional fraction of up to six digits, and an
 # optional offset (Z, +hh, +hhmm or +hh:mm).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 # Publication times of the exchange-rate endpoint look like
 # 'Tue, 02 Jan 2024 00:02:31 +0000'. Spark rejects the weekday field in parse
@@ -47,6 +49,16 @@ def format_fx_time(ts: Column) -> Column:
     return F.date_format(ts, FX_TIME_FORMAT)
 
 
+def exact(local: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp with its zone.
+
+    Spark hands timestamps to Python in the machine's local time without a zone.
+    Where clocks go back, an hour then stands for two, so bounds must carry one
+    before they are shifted or used in a filter.
+    """
+    return local and local.astimezone(dt.UTC)
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.to_date(ts)

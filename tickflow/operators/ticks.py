@@ -65,8 +65,8 @@ def core_ticks(lines: DataFrame, assets=schemas.CORE_ASSETS, quote: str = schema
     NULL in its own column only.
     """
     schema = schemas.price_line_schema(assets, quote)
-    text = F.when(F.col("line").rlike(_OBJECT_TEXT), F.col("line"))
-    rec = F.from_json(text, schema)
+    text = F.when(F.col("line").rlike(_OBJECT_TEXT) & J.parse(F.col("line")).isNotNull(), F.col("line"))
+    rec = F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     cols = [parse_tick_time(rec["timestamp"]).alias("timestamp")]
     cols += [rec[asset][quote].alias(f"{symbol}_{quote}") for asset, symbol in assets]
     return lines.select("log_file", "line_no", *cols)

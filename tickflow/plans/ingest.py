@@ -20,6 +20,7 @@ from tickflow.sources import files, tables
 log = logging.getLogger("tickflow")
 
 LOG_COLUMNS = ["response_id", "feed", "fetched_at", "tick_date", "line"]
+LOG_SCHEMA = "response_id long, feed string, fetched_at timestamp, tick_date date, line string"
 
 
 def append_to_log(spark: SparkSession, answers: DataFrame, log_path: str) -> dict:
@@ -31,9 +32,12 @@ def append_to_log(spark: SparkSession, answers: DataFrame, log_path: str) -> dic
         F.count_if(~F.col("accepted")).alias("rejected"),
     )
     lines = responses.accepted_lines(classified.where(F.col("accepted")).drop("reason", "accepted"))
-    existing = files.read_parquet_if_exists(spark, log_path)
+    existing = files.read_parquet_if_exists(spark, log_path, LOG_SCHEMA)
     if existing is not None:
-        lines = lines.join(existing.select("response_id"), "response_id", "left_anti")
+        # A response is logged on the day of its receipt, so only the days of these answers are read.
+        days = [row[0] for row in lines.select("tick_date").distinct().collect()]
+        logged = existing.where(F.col("tick_date").isin(days)).select("response_id")
+        lines = lines.join(logged, "response_id", "left_anti")
     appended = Observation("ingest-append")
     files.write_parquet(lines.observe(appended, F.count(F.lit(1)).alias("appended")), log_path,
                         partition_by="tick_date", mode="append")
@@ -47,4 +51,4 @@ def run_ingest_price_responses(spark: SparkSession, root: str) -> DataFrame:
     out = session.work_dir(spark, "raw-log")
     answers = tables.responses(tables.table(spark, root, "price_responses"))
     append_to_log(spark, answers, out)
-    return spark.read.parquet(out).select(*LOG_COLUMNS)
+    return files.read_parquet(spark, out, LOG_SCHEMA).select(*LOG_COLUMNS)

@@ -46,13 +46,20 @@ def routed_write(df: DataFrame, route, path: str, name: str) -> dict:
     return dict(obs.get)
 
 
+def quarantined(written: DataFrame, path: str) -> DataFrame:
+    """The quarantined rows of a routed dataset; none if every row was sound."""
+    schema = written.schema.add("route", "string")
+    return files.read_parquet(written.sparkSession, path, schema).where("route = 'quarantine'").drop("route")
+
+
 def run_quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Route lines that cannot become ticks to a quarantine table and sound lines onward, in one pass."""
     out = session.work_dir(spark, "lines-by-route")
     status = ticks.with_line_status(inputs.lines(spark, root))
     route = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("sound"))
-    routed_write(status.select("log_file", "line_no", "feed", "reason", "line"), route, out, "bad-lines")
-    return spark.read.parquet(f"{out}/route=quarantine").select("log_file", "line_no", "feed", "reason", "line")
+    status = status.select("log_file", "line_no", "feed", "reason", "line")
+    routed_write(status, route, out, "bad-lines")
+    return quarantined(status, out)
 
 
 def run_dedupe_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +140,9 @@ def run_quarantine_fx_responses(spark: SparkSession, root: str) -> DataFrame:
     checked = rates.quarantine_reason(inputs.fx(spark, root))
     route = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("sound"))
     cols = ["fetch_id", "base", "requested_at", "fetched_at", "http_status", "body", "reason"]
-    routed_write(checked.select(*cols), route, out, "fx-quarantine")
-    return spark.read.parquet(f"{out}/route=quarantine").select("fetch_id", "base", "http_status", "reason")
+    checked = checked.select(*cols)
+    routed_write(checked, route, out, "fx-quarantine")
+    return quarantined(checked, out).select("fetch_id", "base", "http_status", "reason")
 
 
 def run_fx_missing_days(spark: SparkSession, root: str, first_day: str = "2024-01-01",

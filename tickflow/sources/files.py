@@ -47,6 +47,12 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None):
         raise
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been finished, by the marker that Spark leaves."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 TIMESTAMP_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
