@@ -25,8 +25,8 @@ LEAST_TOXIC = 0.3
 
 
 def parts_of(spark: SparkSession) -> int:
-    """Parts that words are dealt into: several for each shuffle partition, as a part is held in memory."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Parts that words are dealt into: two for each shuffle partition, as a part is held in memory."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tokenizer_file(name: str) -> str:

@@ -77,7 +77,8 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
     into; a part holds its share of the texts in memory.
     """
     docs = in_short_batches(docs).drop("n_words", "n_removed", "home").withColumn("doc_id", F.col("doc_id").cast("long"))
-    home = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int").alias("home")
+    homes = max(1, parts // 2)  # each part answers each home with one row
+    home = F.coalesce(F.pmod("doc_id", F.lit(homes)), F.lit(0)).cast("int").alias("home")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -103,7 +104,7 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
         owner, place = owner[chosen], place[chosen]
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
-        return pa.Table.from_batches([dealt((owner % parts).astype(np.int32), owner, np.empty(len(owner), "V0"), place)])
+        return pa.Table.from_batches([dealt((owner % homes).astype(np.int32), owner, np.empty(len(owner), "V0"), place)])
 
     def candidates(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The windows around hits, to be compared in full."""
