@@ -54,9 +54,9 @@ class PieceModel:
                 self.automaton.add_word(piece, (number, len(piece)))
         self.automaton.make_automaton()
         # Memos hold strings and numbers only, which Python's garbage collector needn't visit.
-        self.compatible = Memo(self._compatible, 1_000_000)
-        self.decimal = Memo(lambda word: ",".join(map(str, self._encode_word(word))), 400_000)
-        self.decoded = Memo(lambda ids: self._text(list(map(int, ids.split(",")))), 400_000)
+        self.compatible = Memo(self._compatible, 300_000)
+        self.decimal = Memo(lambda word: ",".join(map(str, self._encode_word(word))), 100_000)
+        self.decoded = Memo(lambda ids: self._text(list(map(int, ids.split(",")))), 100_000)
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging: the best score first, then the leftmost."""
