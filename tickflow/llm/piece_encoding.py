@@ -5,8 +5,9 @@ sequence of pieces is the encoding of its text exactly if all neighbours are
 compatible, so each prefix of a text has one possible last piece: the one that
 ends there and is compatible with the last piece of the prefix before it. An
 automaton finds the pieces that end at each place; the table of last pieces,
-read from the end, gives the ids. No piece reaches over the start of a word, so
-words are encoded one by one and frequent ones remembered.
+read from the end, gives the ids. No piece reaches over the start of a word or
+from a letter to a sign after it, so texts are split there, and frequent parts
+remembered.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from tickflow.llm.texts import Memo, in_short_batches, small_batches
 
 #: Stands for a blank in pieces.
 MARK = "▁"
-WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+#: Digits with a meaning of their own, such as superscripts, count as signs.
+LETTER, DIGIT = r"[^\W\d_²]", r"[\d_²]"
+WORDS = re.compile(f"{MARK}*{LETTER}+|{MARK}*(?:[^\\w{MARK}\n]+|{DIGIT}+)+{LETTER}*|{MARK}+|\n")
 NORMAL, BYTE = 1, 6
 
 
@@ -44,19 +47,26 @@ class PieceModel:
         self.byte_of = {number: byte for byte, number in self.bytes.items()}
         if (model.trainer_spec.model_type != 2 or rules.precompiled_charsmap or not rules.add_dummy_prefix
                 or rules.remove_extra_whitespaces or len(self.bytes) != 256
-                or not all(re.fullmatch(f"{MARK}*[^{MARK}\n]*", piece) for piece in normal)
+                or not all(len(WORDS.findall(piece)) == 1 for piece in normal)
                 or not {c for piece in normal for c in piece} <= normal.keys()):
             raise ValueError(f"{path} is not a merge-type model of the supported kind")
         self.ids, self.scores = normal, {piece: model.pieces[number].score for piece, number in normal.items()}
+        self.names = list(map(str, range(len(self.pieces))))
+        self.text_of = {self.names[number]: piece for piece, number in normal.items()}
         self.automaton = ahocorasick.Automaton()
         for piece, number in normal.items():
             if len(piece) > 1:
-                self.automaton.add_word(piece, (number, len(piece)))
+                self.automaton.add_word(piece, (number, len(piece), self._row(number)))
         self.automaton.make_automaton()
         # Memos hold strings and numbers only, which Python's garbage collector needn't visit.
-        self.compatible = Memo(self._compatible, 300_000)
-        self.decimal = Memo(lambda word: ",".join(map(str, self._encode_word(word))), 100_000)
-        self.decoded = Memo(lambda ids: self._text(list(map(int, ids.split(",")))), 100_000)
+        self.rows = Memo(lambda character: self._row(normal.get(character, -1)))
+        self.compatible = Memo(self._compatible, 600_000)
+        self.decimal = Memo(lambda word: ",".join(map(self.names.__getitem__, self._encode_word(word))), 200_000)
+        self.decoded = Memo(self._decode_word, 200_000)
+
+    def _row(self, number: int) -> int:
+        """Where the pairs that begin with a piece start; 0 for a start or an unknown character."""
+        return (number + 1) * len(self.pieces)
 
     def _merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging: the best score first, then the leftmost."""
@@ -69,7 +79,7 @@ class PieceModel:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
     def _compatible(self, pair: int) -> bool:
-        """Whether piece ``pair % n`` may follow ``pair // n - 1``; -1 stands for a start or an unknown character."""
+        """Whether a piece may follow another; ``pair`` is the row of the first plus the number of the second."""
         before, number = divmod(pair, len(self.pieces))
         texts = [self.pieces[x] for x in (before - 1, number) if x >= 0]
         return self._merge("".join(texts)) == texts
@@ -79,20 +89,28 @@ class PieceModel:
 
         A prefix that no longer piece can end ends in its last character.
         """
-        last, size, n = [self.ids.get(c, -1) for c in word], [1] * len(word), len(self.pieces)
-        for end, (number, length) in self.automaton.iter(word):
-            before = last[end - length] if end >= length else -1
-            if self.compatible[(before + 1) * n + number]:
-                last[end], size[end] = number, length
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            if last[end] >= 0:
-                ids.append(last[end])
+        last, size, compatible = [0, *map(self.rows.__getitem__, word)], [1] * (len(word) + 1), self.compatible
+        for end, (number, length, row) in self.automaton.iter(word):
+            end += 1
+            if size[end] == 1 and compatible[last[end - length] + number]:
+                last[end], size[end] = row, length
+        ids, end, n = [], len(word), len(self.pieces)
+        while end:
+            if last[end]:
+                ids.append(last[end] // n - 1)
             else:
-                ids.extend(self.bytes[byte] for byte in reversed(word[end].encode()))
+                ids.extend(self.bytes[byte] for byte in reversed(word[end - 1].encode()))
             end -= size[end]
         return ids[::-1]
 
+    def _decode_word(self, ids: str) -> str:
+        """Text of decimal ids joined by commas, blanks still marked."""
+        numbers = ids.split(",")
+        try:
+            return "".join(map(self.text_of.__getitem__, numbers))
+        except KeyError:  # some are bytes
+            return self._text(list(map(int, numbers)))
+
     def _text(self, ids: list[int]) -> str:
         """Text of ids, blanks still marked; bytes that are no UTF-8 become U+FFFD."""
         parts, data = [], bytearray()
