@@ -21,32 +21,25 @@ COLUMNS = schemas.ENRICHED_COLUMNS
 DATED_COLUMNS = ["tick_date", *COLUMNS]
 
 
-def write_enriched(df: DataFrame, path: str, name: str = "enriched", files_per_day: int = 2,
-                   deduplicated: bool = True) -> dict:
+def write_enriched(df: DataFrame, path: str, name: str = "enriched", deduplicated: bool = True) -> dict:
     """Replace the date-partitioned enriched dataset at ``path`` and return its counts.
 
-    Rows are hashed on (tick_date, a bucket of the line id) before the write,
-    so each day is written by ``files_per_day`` tasks: the file count stays
-    bounded and a busy day is still spread over several tasks. Copies of a
-    line share its id and tick date, so with ``deduplicated=False`` the
-    repeats are removed after that same shuffle instead of in one of their
-    own. Counts come from the write itself (an observation), not from an
-    extra pass.
+    Rows are gathered by day before the write, and days larger than the
+    session's advisory partition size are split over several tasks, so that
+    the number of files follows the data. With ``deduplicated=False`` copies of
+    a line are removed first, when its text is parsed and the row is short.
+    Counts come from the write itself (an observation), not from an extra pass.
     """
-    dated = df.withColumn("tick_date", utc_date(F.col("timestamp"))).withColumn(
-        "_bucket", F.pmod(F.xxhash64("log_file", "line_no"), F.lit(files_per_day))
-    )
-    spread = dated.repartition("tick_date", "_bucket")
-    if not deduplicated:
-        spread = spread.dropDuplicates(["tick_date", "_bucket", "log_file", "line_no"])
+    once = df if deduplicated else df.dropDuplicates(["log_file", "line_no"])
+    spread = once.withColumn("tick_date", utc_date(F.col("timestamp"))).hint("rebalance", F.col("tick_date"))
     obs = Observation(name)
-    observed = spread.drop("_bucket").observe(
+    observed = spread.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("RATE").isNotNull()).alias("rows_with_rate"),
         F.count_if(F.col("timestamp").isNull()).alias("rows_null_timestamp"),
     )
-    files.write_parquet(observed.sortWithinPartitions("timestamp"), path, "tick_date")
+    files.write_parquet(observed.sortWithinPartitions("tick_date", "timestamp"), path, "tick_date")
     counts = dict(obs.get)
     log.info("%s: wrote %s rows to %s", name, counts, path)
     return counts

@@ -61,6 +61,6 @@ def enriched_history(spark: SparkSession, root: str, distinct: bool = True) -> D
     return enrich.with_day_rates(ticks.core_ticks(lines(spark, root, schemas.CORE_FEED, distinct)), day_rates)
 
 
-def quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Long-format quotes of every feed."""
-    return ticks.flatten_quotes_long(lines(spark, root), tables.feed_config(spark, root))
+def quotes(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Long-format quotes of every feed; ``distinct`` as for lines()."""
+    return ticks.flatten_quotes_long(lines(spark, root, distinct=distinct), tables.feed_config(spark, root))

@@ -82,7 +82,7 @@ def run_feed_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_poll_gaps(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
-    return logstats.poll_gaps(inputs.lines(spark, root), tables.feed_config(spark, root), factor)
+    return logstats.poll_gaps(inputs.lines(spark, root, distinct=False), tables.feed_config(spark, root), factor)
 
 
 def run_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +134,11 @@ def run_fx_publications(spark: SparkSession, root: str) -> DataFrame:
     return rates.fx_publications(inputs.usable_fx(spark, root))
 
 
+def run_fx_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per usable exchange-rate answer: pair, rate, publication time and next update."""
+    return rates.fx_records(inputs.fx(spark, root))
+
+
 def run_quarantine_fx_responses(spark: SparkSession, root: str) -> DataFrame:
     """Route exchange-rate answers that cannot give a MAD rate to a quarantine table, in one pass."""
     out = session.work_dir(spark, "fx-by-route")
@@ -167,15 +172,15 @@ def run_daily_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_candles(spark: SparkSession, root: str) -> DataFrame:
-    return market.hourly_candles(inputs.quotes(spark, root))
+    return market.hourly_candles(inputs.quotes(spark, root, distinct=False))
 
 
 def run_cross_feed_divergence(spark: SparkSession, root: str, min_spread: float = 0.0) -> DataFrame:
-    return market.cross_feed_divergence(inputs.quotes(spark, root), min_spread)
+    return market.cross_feed_divergence(inputs.quotes(spark, root, distinct=False), min_spread)
 
 
 def run_stuck_quotes(spark: SparkSession, root: str, min_run: int = 10) -> DataFrame:
-    return market.stuck_quotes(inputs.quotes(spark, root), min_run)
+    return market.stuck_quotes(inputs.quotes(spark, root, distinct=False), min_run)
 
 
 def run_approx_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +223,7 @@ def run_quote_anomaly_model(spark: SparkSession, root: str, train_until: str = "
     """Learn per-series return behaviour on ticks before ``train_until`` and score the ticks after it."""
     from tickflow.operators import anomaly, sequences
 
-    rets = sequences.materialize(anomaly.returns(inputs.quotes(spark, root)))
+    rets = sequences.materialize(anomaly.returns(inputs.quotes(spark, root, distinct=False)))
     cut = F.to_timestamp(F.lit(train_until))
     model = anomaly.fit(rets.where(F.col("tick_time") < cut))
     return anomaly.score(rets.where(F.col("tick_time") >= cut), model, threshold)

@@ -15,10 +15,11 @@ number of concurrent fetching tasks, since endpoints are rate limited.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import sys
 import urllib.error
 import urllib.request
-
-import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,22 +29,23 @@ RESULT_FIELDS = "http_status int, body string, fetched_at timestamp"
 
 
 class HttpTransport:
-    """GET each row's ``url`` with a timeout."""
+    """GET each row's ``url`` with a timeout; ``open_url`` is called as urlopen is."""
 
-    def __init__(self, timeout: float = 10.0, headers: dict | None = None):
+    def __init__(self, timeout: float = 10.0, headers: dict | None = None, open_url: Callable = urllib.request.urlopen):
         self.timeout = timeout
         self.headers = headers or {}
+        self.open_url = open_url
 
     def _one(self, url: str):
-        req = urllib.request.Request(url, headers=self.headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                body = resp.read().decode("utf-8", errors="replace")
-                return resp.status, body, dt.datetime.now(dt.timezone.utc)
-        except urllib.error.HTTPError as e:
-            body = e.read().decode("utf-8", errors="replace") if e.fp is not None else None
-            return e.code, body, dt.datetime.now(dt.timezone.utc)
-        except (urllib.error.URLError, TimeoutError, OSError):
+            request = urllib.request.Request(url, headers=self.headers)
+            try:
+                answer = self.open_url(request, timeout=self.timeout)
+            except urllib.error.HTTPError as refusal:
+                answer = refusal  # has a status and a body too
+            with answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace"), dt.datetime.now(dt.timezone.utc)
+        except (http.client.HTTPException, OSError, ValueError):  # cut off or malformed, no connection, not a URL
             return None, None, None
 
     def __call__(self, pdf: pd.DataFrame) -> pd.DataFrame:
