@@ -9,7 +9,9 @@ from email.utils import parsedate_to_datetime
 
 import pandas as pd
 
+from tickflow import session
 from tickflow.plans import reports
+from tickflow.sources import files
 from tickflow.sources import http as fetching
 from tickflow.sources import tables
 
@@ -55,3 +57,11 @@ def test_fx_records_match_their_answers(spark, small_root):
         times = [parsedate_to_datetime(body[name]).astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S") for name in ("time_last_update_utc", "time_next_update_utc")]
         assert [record["base/target"], record.rate, record.datetime, record.time_next_update] == [
             f"{body['base_code']}/MAD", body["rates"].get("MAD"), *times]
+
+
+def test_types_are_inferred_from_json_lines(spark):
+    out = session.work_dir(spark, "json-lines")
+    files.write_json(spark.createDataFrame([(1, 2.5, "x"), (2, None, None)], "a long, b double, c string"), out)
+    found = files.read_json_inferred(spark, out)
+    assert dict(found.dtypes) == {"a": "bigint", "b": "double", "c": "string"}
+    assert sorted(map(tuple, found.select("a", "b", "c").collect())) == [(1, 2.5, "x"), (2, None, None)]

@@ -25,13 +25,6 @@ from tickflow.functions.time import utc_date
 from tickflow.sources.tables import dimension
 
 
-def enriched_layout(assets=schemas.CORE_ASSETS, quote=schemas.CORE_QUOTE, target=schemas.CORE_TARGET):
-    """Column names of the enriched dataset for an asset list, quote and target currency."""
-    prices = [f"{s}_{quote}" for _, s in assets]
-    converted = [f"{s}_{target}" for _, s in reversed(assets)]
-    return ["timestamp", *prices, "RATE", *converted, "EXCH_time"]
-
-
 def _convert(ticks: DataFrame, rate: Column, day: Column, assets, quote, target) -> DataFrame:
     keep = [c for c in schemas.LINEAGE_COLUMNS if c in ticks.columns]
     prices = [F.col(f"{s}_{quote}") for _, s in assets]

@@ -41,13 +41,6 @@ def validate(responses: DataFrame) -> DataFrame:
     return classify(responses).select("response_id", "feed", "accepted", "reason")
 
 
-def stamp_line(body: Column, fetched_at: Column) -> Column:
-    """The body object re-encoded as one line with "timestamp" set to the receipt time."""
-    obj = J.as_object(J.parse(body))
-    stamp = F.create_map(F.lit("timestamp"), format_tick_time(fetched_at).cast("variant"))
-    return F.to_json(F.map_concat(F.map_filter(obj, lambda k, v: k != "timestamp"), stamp))
-
-
 def accepted_lines(responses: DataFrame) -> DataFrame:
     """Log rows for accepted answers: response_id, feed, fetched_at, tick_date, line."""
     parsed = responses.withColumn("_obj", J.as_object(J.parse(F.col("body"))))
