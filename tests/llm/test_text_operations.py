@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickflow.llm import (
-    host_reputation, host_rules, linear, packing, personal_data, piece_encoding, quality_classifier, toxicity, vantage_search)
+    host_reputation, host_rules, linear, packing, personal_data, piece_encoding, quality_classifier, queries, toxicity, vantage_search)
 
 ODD = ["", " ", "\n", "a  b \n\n c\t", "é ﬁ　😀\x00", "<|endoftext|> x", "▁ ▁▁a", "x" * 3000, "don't we'LL 12ab", " \x1c\x85\xa0 z "]
 
@@ -70,6 +70,26 @@ def test_rules_and_reputation(spark):
     assert {found[k].verdict for k, _ in bad} == {"block"}
 
 
+def test_hosts_far_above_the_overall_rate_are_blocked(spark):
+    rng = random.Random(6)
+    shares = {f"good{k}.test": 0.08 for k in range(40)} | {f"bad{k}.test": 0.4 for k in range(4)}
+    rows = [(host, rng.random() < share) for host, share in shares.items() for _ in range(60)]
+    pages = spark.createDataFrame([(k, f"http://{host}/{k}", bad) for k, (host, bad) in enumerate(rows)], "page_id long, url string, bad boolean")
+    found = {(r.host, r.verdict) for r in host_reputation.judge(pages, pages.bad, []).collect()}
+    assert found == {(host, "block" if host.startswith("bad") else "allow") for host in shares}
+
+
+def test_hosts_with_unwanted_addresses_are_blocked(spark, tmp_path):
+    # Made-up addresses and pages.
+    hosts = {"m.casino-win.test": "/", "www.cheap-pills.test": "/", "forum.test": "/poker/", "news.test": "/", "adult-education.test": "/", "essex.test": "/"}
+    rows = [(f"http://{host}{path if k % 3 else '/'}{k}?ref=casino", "#" * 9 if k % 12 == 0 else "<p>text</p>")
+            for host, path in hosts.items() for k in range(40)]
+    rows += [(f"http://shop{k % 20}.test/{'casino' if k % 41 == 0 else k}", "<p>text</p>") for k in range(800)] + [(None, None)]
+    spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = {r.host for r in queries.judged_pages(spark, str(tmp_path)).filter("verdict = 'block'").collect()}
+    assert blocked == {"m.casino-win.test", "www.cheap-pills.test", "forum.test"}
+
+
 def test_counts_match_a_direct_count(spark):
     rng = random.Random(2)
     texts = [None, "", "a b", "x x x x", *("".join(rng.choices(["a ", "b ", "# ", "\n", "é<", "\t"], k=rng.randint(1, 80))) for _ in range(60))]

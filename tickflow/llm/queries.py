@@ -58,11 +58,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages to block, by rules and by how many pages of their host are mostly symbols."""
+    """Which pages to block, by rules and by how many pages of their host have unwanted words in their address or are full of symbols."""
     pages = table(spark, root, "pages")
     junk = F.regexp_count("html", F.lit("[#*$%|]")) * 50 > F.length("html")
     rules = [host_reputation.Rule(place, verdict) for place, verdict in PLACES.items()]
-    return host_reputation.judge(pages, junk, rules)
+    return host_reputation.judge(pages, host_reputation.has_unwanted_words("url") | F.coalesce(junk, F.lit(False)), rules)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
