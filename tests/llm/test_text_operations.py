@@ -104,6 +104,22 @@ def test_counts_match_a_direct_count(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len({*lines}), len(covered)]
 
 
+def test_hosts_full_of_junk_are_dropped(spark):
+    rng = random.Random(7)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    # Made-up texts that pass the rules for single texts.
+    kinds = {"plain": lambda: " ".join(words(80)), "symbols": lambda: " ".join(f"{word}$$" for word in words(80)),
+             "lines": lambda: " ".join(words(80)) + "\nmore\nhome" * 5, "long": lambda: " ".join(word * 3 for word in words(80))}
+    rows = [(source, make()) for source, make in kinds.items() for _ in range(40)] + [(f"site{k % 5}", kinds["plain"]()) for k in range(200)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, source string, text string")
+    found = host_rules.judge(spark, docs, "source").collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.source for r in found if not r.kept} == {"symbols", "lines", "long"}
+
+
 def test_strict_personal_data():
     # Made-up addresses and numbers.
     text = "to a.b@c-d.example.com, 10.0.0.255 and 10.0.0.256; +1 (555) 010-9999, 4111 1111 1111 1111 or 4111 1111 1111 1112"
