@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickflow.llm import (
-    host_reputation, host_rules, linear, packing, personal_data, piece_encoding, quality_classifier, queries, toxicity, vantage_search)
+    host_reputation, host_rules, linear, packing, personal_data, piece_encoding, quality_classifier, queries, repeated_passages, toxicity,
+    vantage_search)
 
 ODD = ["", " ", "\n", "a  b \n\n c\t", "é ﬁ　😀\x00", "<|endoftext|> x", "▁ ▁▁a", "x" * 3000, "don't we'LL 12ab", " \x1c\x85\xa0 z "]
 
@@ -132,6 +133,18 @@ def test_strict_personal_data():
         assert [x[1:] for x in personal_data.strict_spans(text)] == [m.span() for m in email.finditer(text)], text
 
 
+def test_ids_in_even_steps_are_spread(spark):
+    ids = [*range(0, 1_000_000, 1000), -1, -(2**63), 2**63 - 1]
+    docs = spark.createDataFrame([(k, "text") for k in ids], "doc_id long, text string")
+    found = {r.doc_id: r.home for r in docs.select("doc_id", repeated_passages.home_of(100).alias("home")).collect()}
+    assert [found[k] for k in ids] == repeated_passages.homes_of(np.array(ids), 100).tolist()
+    assert max(np.bincount([*found.values()], minlength=100)) < 40
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [(1000 * k, f"own{k} {passage}") for k in range(30)]
+    cut = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 20).collect()
+    assert {r.doc_id: r.n_removed for r in cut} == {1000 * k: 20 * (k > 0) for k in range(30)}
+
+
 def test_redaction_keeps_rows(spark):
     docs = spark.createDataFrame([(1, "mail x@y.org now", "k"), (None, None, None)], "doc_id long, text string, spans string")
     assert {tuple(r) for r in personal_data.redact(docs, None).collect()} == {(1, "mail [EMAIL] now", "k"), (None, None, None)}

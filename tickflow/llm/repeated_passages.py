@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import (
@@ -36,6 +36,26 @@ def _whole(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row, starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def home_of(homes: int) -> Column:
+    """Group that holds a text, by a hash of its doc_id, so that ids in even steps are spread too; without an id, of its text."""
+    return F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(homes)).cast("int")
+
+
+def homes_of(ids: np.ndarray, homes: int) -> np.ndarray:
+    """The same for an array of ids: XXH64 of eight bytes with the seed 42, as in Spark."""
+    a, b, c, d, e = (np.uint64(x) for x in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    x = (e + np.uint64(42 + 8)) ^ (turned(ids.astype(np.int64).view(np.uint64) * b, 31) * a)
+    x = turned(x, 27) * a + d
+    x = (x ^ (x >> np.uint64(33))) * b
+    x = (x ^ (x >> np.uint64(29))) * c
+    return ((x ^ (x >> np.uint64(32))).view(np.int64) % homes).astype(np.int32)
+
+
 class _Texts:
     """Texts of one part, sorted by id and text; rows that share an id count their words on."""
 
@@ -78,7 +98,7 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
     """
     docs = in_short_batches(docs).drop("n_words", "n_removed", "home").withColumn("doc_id", F.col("doc_id").cast("long"))
     homes = max(1, parts // 2)  # each part answers each home with one row
-    home = F.coalesce(F.pmod("doc_id", F.lit(homes)), F.lit(0)).cast("int").alias("home")
+    home = home_of(homes).alias("home")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -104,7 +124,7 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
         owner, place = owner[chosen], place[chosen]
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
-        return pa.Table.from_batches([dealt((owner % homes).astype(np.int32), owner, np.empty(len(owner), "V0"), place)])
+        return pa.Table.from_batches([dealt(homes_of(owner, homes), owner, np.empty(len(owner), "V0"), place)])
 
     def candidates(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The windows around hits, to be compared in full."""
