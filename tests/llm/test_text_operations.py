@@ -151,6 +151,16 @@ def test_redaction_keeps_rows(spark):
     assert personal_data.train(docs.limit(0)) is None
 
 
+def test_rare_personal_data_is_learnt(spark):
+    # Made-up addresses among many numbers that aren't personal.
+    rows = [(k, f"version {k % 90}.{1000000 + 7 * k} of the list") for k in range(4000)]
+    rows += [(5000 + k, f"please write to name{k}.own@site{k}.example.com today") for k in range(40)]
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"), most=40)
+    text = "please write to some.one at site.example.com today"
+    assert model is not None and model.threshold <= 1
+    assert [kind for kind, *_ in model.further(text, [])] == ["email"]
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     rng = random.Random(4)
     plain, marked = [f"word{k}" for k in range(50)], ["vile", "vilest"]

@@ -6,13 +6,15 @@ separators or without a country code. Boosted trees judge a span by its format
 and by what surrounds it, and the best of overlapping spans is taken if it
 reaches a threshold. They learn from the corpus itself: what the strict patterns
 match, also rewritten in the loose notations, against proposals they don't match.
-The threshold is the lowest that is right often enough on documents held back.
+The threshold is the lowest that is right often enough on all documents that the
+trees haven't learnt from.
 """
 
 from __future__ import annotations
 
 import pickle
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -45,7 +47,11 @@ HINTS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|write|card|
 OTHERWISE = re.compile(r"(?i)(?:\b(?:version|license|page|chapter|section|isbn|no|id|token|key)\b\W*|[=#$€£]\W*)$")
 #: Most documents with proposals that the trees learn from.
 MOST_DOCUMENTS = 5000
+#: What most texts with a strict match hold, for Spark to find them by.
+LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|\+[0-9][ ().0-9-]{6}|[0-9]{4}(?:[ -]?[0-9]{4}){3}"
 PRECISION = 0.99
+#: Steps of probability in which spans are counted to find the threshold.
+STEPS = 10_000
 SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
 
 
@@ -122,8 +128,8 @@ def _rewritten(text: str, kind: str, start: int, end: int, turn: int) -> tuple[s
 def _learn(texts: list[str]) -> tuple[list[list[float]], list[int]]:
     """Described spans of some texts, and 1 for those that stand for personal data."""
     features, labels = [], []
-    for turn, text in enumerate(texts):
-        strict = strict_spans(text)
+    for text in texts:
+        strict, turn = strict_spans(text), zlib.crc32(text.encode())
         for kind, start, end in proposals(text):
             if not any(a < end and start < b for _, a, b in strict):
                 features.append(describe(text, kind, start, end))
@@ -162,28 +168,53 @@ class SpanModel:
 
 
 def train(docs: DataFrame, most: int = MOST_DOCUMENTS, precision: float = PRECISION) -> SpanModel | None:
-    """A model learnt from at most ``most`` documents with digits or an @, chosen by a hash of their text.
+    """A model whose trees learn from at most ``most`` documents, and whose threshold is set on all others.
 
-    None if they hold no strict match or nothing else to tell it from; then only
-    strict patterns count.
+    The documents are chosen by a hash of their text from one half of those with
+    digits or an @; up to half of them look like they hold personal data, however
+    rare that is. None if they hold no strict match or nothing else to tell it
+    from; then only strict patterns count.
     """
 
     def fit(table: pa.Table) -> pa.Table:
-        texts = sorted(table.column("text").to_pylist())
-        (x, y), (own_x, own_y) = _learn(texts[::2]), _learn(texts[1::2])
-        model = None
-        if 0 < sum(y) < len(y) and own_y:
-            trees = BoostedTrees().fit(np.array(x, float), np.array(y))
-            p, right = trees.predict(np.array(own_x, float)), np.array(own_y)
-            order = np.argsort(-p)
-            share = np.cumsum(right[order]) / np.arange(1, len(p) + 1)
-            good = np.flatnonzero(share >= precision)
-            model = SpanModel(trees, max(0.5, float(p[order][good[-1]])) if len(good) else 2.0)
-        return pa.table({"model": [pickle.dumps(model)]})
-
-    sample = docs.select("text").filter(F.col("text").rlike("[0-9@]")).withColumn("mark", F.xxhash64("text"))
-    row = sample.orderBy("mark").limit(most).select("text").groupBy().applyInArrow(fit, "model binary").first()
-    return pickle.loads(row[0]) if row else None
+        x, y = _learn(sorted(table.column("text").to_pylist()))
+        trees = BoostedTrees().fit(np.array(x, float), np.array(y)) if 0 < sum(y) < len(y) else None
+        last = [max((mark for mark, own in zip(table.column("mark").to_pylist(), table.column("likely").to_pylist(), strict=True)
+                     if own == likely), default=-(2**63)) for likely in (True, False)]
+        return pa.table({"trees": [pickle.dumps(trees)], "last_likely": last[:1], "last_other": last[1:]})
+
+    marked = docs.select("text").filter(F.col("text").rlike("[0-9@]")).withColumns(
+        {"mark": F.xxhash64("text"), "likely": F.col("text").rlike(LIKELY)})
+    learning = F.col("mark").bitwiseAND(F.lit(1)) == 0
+    likely, other = (marked.filter(learning & kind).orderBy("mark").limit(most // 2) for kind in (F.col("likely"), ~F.col("likely")))
+    row = likely.union(other).groupBy().applyInArrow(fit, "trees binary, last_likely long, last_other long").first()
+    trees = pickle.loads(row[0]) if row else None
+    if trees is None:
+        return None
+    learnt = learning & (F.col("mark") <= F.when(F.col("likely"), row[1]).otherwise(row[2]))
+    return SpanModel(trees, _threshold(marked.filter(~learnt).select("text"), trees, precision))
+
+
+def _threshold(docs: DataFrame, trees: BoostedTrees, precision: float) -> float:
+    """The least probability, from a half, above which ``precision`` of the spans are right; 2 if there is none."""
+
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            x, y = _learn(batch.column("text").to_pylist())
+            if y:
+                step = np.minimum(trees.predict(np.array(x, float)) * STEPS, STEPS - 1).astype(np.int64)
+                n, right = np.bincount(step), np.bincount(step, np.array(y)).astype(np.int64)
+                used = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), pa.array(right[used])], names=["step", "n", "good"])
+
+    counts = in_short_batches(docs).mapInArrow(scores, "step long, n long, good long").groupBy("step").agg(F.sum("n"), F.sum("good")).collect()
+    total = right = 0
+    least = 2.0
+    for step, n, good in sorted(counts, reverse=True):
+        total, right = total + n, right + good
+        if right >= precision * total:
+            least = max(0.5, step / STEPS)
+    return least
 
 
 def _all_spans(text: str, model: SpanModel | None) -> list[tuple[str, int, int, bool]]:
