@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import (
-    host_reputation, host_rules, packing, personal_data, piece_encoding, quality_classifier, repeated_passages, shingle_join,
-    toxicity, vantage_search)
+    benchmark_leaks, centroid_clusters, host_reputation, host_rules, packing, periodic_runs, personal_data, piece_encoding,
+    quality_classifier, repeated_passages, shingle_join, toxicity, vantage_search)
 from tickflow.sources.tables import table
 
 #: Where pages are blocked or allowed whatever their host's reputation.
 PLACES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Characters between words.
+BLANKS = " \t\n\x0b\f\r"
+
 #: Documents with a lower quality score count as bad.
 LEAST_QUALITY = 0.3
 #: Documents with at least this probability count as toxic.
@@ -109,3 +112,42 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(strict), 256).alias("base_sha256"),
                         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often words of each document repeat in a row, its most repetitive run, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Least first: most repeats, then the earliest, then the shortest period.
+    best = F.array_min(F.transform("runs", lambda x: F.struct(-(x["length"] / x["period"]), x["start"], x["period"], x["length"])))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    words = F.regexp_replace(F.btrim("text", F.lit(BLANKS)), f"[{BLANKS}]+", " ")
+    return found.select("*", best.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("best.start").alias("start"), F.col("best.length").alias("length"),
+        F.col("best.period").alias("period"), F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(F.coalesce(words, F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of the benchmark, and a digest of the items they are from."""
+    found = benchmark_leaks.find_leaks(spark, table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    hit = F.aggregate("leaks", F.lit(0).cast("long"), lambda total, x: total + x["until"] - x["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("leaked_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"), (F.size("leaks") > 0).alias("contaminated"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the vectors of 64 components, in steps of 1/1024, after ten rounds."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding").filter(
+        (F.size("embedding") == 64) & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < centroid_clusters.LARGEST / 1024)))
+    points = vectors.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("point"))
+    order = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
+    first = [row.point for row in points.orderBy(order.asc_nulls_last()).limit(8).collect()]
+    found, clusters = centroid_clusters.cluster(spark, points, first, rounds=10)
+    told = F.array(*(F.struct(
+        F.lit(x["inertia"]).cast("long").alias("inertia"),
+        F.sha2(F.lit(",".join(map(str, x["centroid"]))), 256).alias("digest")) for x in clusters)) if clusters else F.lit(None).cast("array<struct<inertia:bigint,digest:string>>")
+    own = F.element_at(told, F.col("cluster") + 1)
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", own["inertia"].alias("cluster_inertia"),
+        F.lit(sum(x["inertia"] for x in clusters)).cast("long").alias("inertia"), own["digest"].alias("centroid_sha256"))
