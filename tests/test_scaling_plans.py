@@ -8,6 +8,10 @@ from tickflow.sources import tables
 from tickflow.streaming import common, jobs
 
 
+#: Reads even a small file in many parts.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"}
+
+
 def test_a_large_day_is_written_by_many_tasks(spark):
     rows = spark.range(200_000).select(
         F.timestamp_seconds(F.col("id") % 86_000).alias("timestamp"), F.rand(1).alias("RATE"),
@@ -23,9 +27,18 @@ def test_a_large_day_is_written_by_many_tasks(spark):
     assert len(spark.read.parquet(out).inputFiles()) > 2
 
 
-def test_candles_shuffle_no_line_text(spark, small_root):
-    plan = reports.run_hourly_candles(spark, small_root)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(log_file" not in plan
+def test_candles_shuffle_line_text_only_where_the_scan_has_few_parts(spark, small_root):
+    def plan():
+        return reports.run_hourly_candles(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+
+    assert "hashpartitioning(log_file" in plan()
+    for name, value in SMALL_SPLITS.items():
+        spark.conf.set(name, value)
+    try:
+        assert "hashpartitioning(log_file" not in plan()
+    finally:
+        for name in SMALL_SPLITS:
+            spark.conf.unset(name)
 
 
 def test_late_files_are_kept(spark, small_root):

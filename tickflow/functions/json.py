@@ -7,7 +7,7 @@ NULL variant, and anything that is not an object gives a NULL object map.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END = "end of text"
@@ -22,11 +22,23 @@ def parse(text: Column) -> Column:
 
     The parser stops after the first value. So the text is parsed as the first
     of two elements of an array: with anything behind the value, the second one
-    is missing or not the last.
+    is missing or not the last. The array is bound to a lambda variable, or the
+    text would be parsed again for each use of it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "string").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    def only_value(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "string").isNull()
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))), only_value)[0]
+
+
+def with_object(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the JSON object in column ``text`` as map<string, variant>, NULL if it is none.
+
+    The value comes out of a generator, so that it is computed once for each row.
+    As a plain expression it would be copied into each later filter and column.
+    """
+    return df.select("*", F.explode(F.array(as_object(parse(F.col(text))))).alias(name))
 
 
 def as_object(v: Column) -> Column:

@@ -25,8 +25,7 @@ def parse_fx(fetches: DataFrame) -> DataFrame:
     Adds obj, result, base_code, published_at, next_update_at and ``rates``
     (numeric entries only, as map<string, double>).
     """
-    obj = J.as_object(J.parse(F.col("body")))
-    parsed = fetches.withColumn("_obj", obj)
+    parsed = J.with_object(fetches, "body", "_obj")
 
     def text(key):
         return F.try_variant_get(F.try_element_at(F.col("_obj"), F.lit(key)), "$", "string")

@@ -17,9 +17,8 @@ from tickflow.functions.time import format_tick_time, utc_date
 REASONS = ["no_body", "not_object", "error_key", "status_key", "accepted"]
 
 
-def rejection_reason(body: Column) -> Column:
-    """First rule an answer body breaks, or 'accepted'."""
-    obj = J.as_object(J.parse(body))
+def rejection_reason(body: Column, obj: Column) -> Column:
+    """First rule an answer body breaks, or 'accepted'; ``obj`` is the body as an object."""
     return (
         F.when(body.isNull() | (body == ""), F.lit("no_body"))
         .when(obj.isNull(), F.lit("not_object"))
@@ -31,9 +30,10 @@ def rejection_reason(body: Column) -> Column:
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` and ``accepted`` to each response."""
-    return responses.withColumn("reason", rejection_reason(F.col("body"))).withColumn(
+    parsed = J.with_object(responses, "body", "_obj")
+    return parsed.withColumn("reason", rejection_reason(F.col("body"), F.col("_obj"))).withColumn(
         "accepted", F.col("reason") == "accepted"
-    )
+    ).drop("_obj")
 
 
 def validate(responses: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def validate(responses: DataFrame) -> DataFrame:
 
 def accepted_lines(responses: DataFrame) -> DataFrame:
     """Log rows for accepted answers: response_id, feed, fetched_at, tick_date, line."""
-    parsed = responses.withColumn("_obj", J.as_object(J.parse(F.col("body"))))
+    parsed = J.with_object(responses, "body", "_obj")
     ok = (
         parsed.where(F.col("_obj").isNotNull())
         .where(~F.map_contains_key("_obj", "error") & ~F.map_contains_key("_obj", "status"))

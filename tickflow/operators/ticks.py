@@ -20,7 +20,7 @@ _OBJECT_TEXT = r"^\s*\{"
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add ``obj`` (the line as map<string, variant>, NULL unless a JSON object) and ``tick_time``."""
-    parsed = lines.withColumn("obj", J.as_object(J.parse(F.col("line"))))
+    parsed = J.with_object(lines, "line", "obj")
     ts_text = F.try_variant_get(F.try_element_at("obj", F.lit("timestamp")), "$", "string")
     return parsed.withColumn(
         "tick_time", F.when(F.col("obj").isNotNull(), parse_tick_time(ts_text))
@@ -84,8 +84,12 @@ def flatten_quotes_long(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     ``sources.tables.feed_config``). Keys outside the feed's lists give no row;
     a JSON null price gives a row with NULL price.
     """
-    parsed = parse_log(lines).where(F.col("obj").isNotNull())
-    joined = parsed.join(feeds.select("feed", "asset_ids", "vs_currencies"), "feed")
+    return quotes_of(parse_log(lines), feeds)
+
+
+def quotes_of(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The same for lines that parse_log() has parsed."""
+    joined = parsed.where(F.col("obj").isNotNull()).join(feeds.select("feed", "asset_ids", "vs_currencies"), "feed")
     # Each configured asset's object is converted once per line, then its
     # configured currencies are read from that map.
     assets = F.filter(

@@ -22,12 +22,13 @@ def lines(spark: SparkSession, root: str, feed: str | None = None, distinct: boo
     """Log lines, optionally of one feed (the filter is pushed to the scan).
 
     With ``distinct=False`` repeated deliveries are kept, for a caller that
-    removes them in a later shuffle of its own.
+    removes them in a later shuffle of its own. A table that is read in fewer
+    parts than the cluster has cores is spread first, as parsing costs more.
     """
     log_ = tables.table(spark, root, "tick_log")
     if feed is not None:
         log_ = log_.where(F.col("feed") == feed)
-    return tables.log_lines(log_) if distinct else log_
+    return tables.log_lines(log_) if distinct else tables.spread(log_, "log_file", "line_no")
 
 
 def fx(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow import session
 
@@ -14,15 +15,19 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
 
     ``dynamic=True`` replaces only the partitions present in ``df``; a static
     overwrite replaces the whole dataset and leaves an empty but readable
-    dataset when ``df`` has no rows.
+    dataset when ``df`` has no rows: a write by partition makes no file then,
+    so one with nothing but the schema is added.
     """
     session.configure(df.sparkSession)
-    w = df.write.mode(mode)
+    rows = Observation()
+    w = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+    if partition_by and mode == "overwrite" and not dynamic and not rows.get["n"]:
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -47,10 +52,21 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None):
         raise
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has been finished, by the marker that Spark leaves."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return bool(matching(spark, f"{path}/_SUCCESS"))
+
+
+def complete(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a glob pattern and whose write has been finished."""
+    return [path.rsplit("/", 1)[0] for path in matching(spark, f"{pattern}/_SUCCESS")]
 
 
 TIMESTAMP_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -74,8 +90,6 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     numbered lines; the feed is the folder after ``raw/`` in the path.
     Blank trailing lines are dropped.
     """
-    from pyspark.sql import functions as F
-
     files_ = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )

@@ -28,6 +28,13 @@ def log_lines(tick_log: DataFrame) -> DataFrame:
     return tick_log.dropDuplicates(["log_file", "line_no"])
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a table over all cores, if it is read in fewer parts than there are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = df._jdf.queryExecution().toRdd().getNumPartitions()
+    return df.repartition(cores, *keys) if parts < cores else df
+
+
 def responses(price_responses: DataFrame) -> DataFrame:
     """One row per price request: rows equal on response_id are copies."""
     return price_responses.dropDuplicates(["response_id"])
