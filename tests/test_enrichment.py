@@ -17,6 +17,10 @@ def test_last_known_rate_matches_sql(spark, root):
     assert_same(df, root, enrichment.ENRICHED_TICKS_LAST_KNOWN_RATE_SQL)
 
 
+def test_rate_staleness_matches_sql(spark, odd_root):
+    assert_same(enrichment.run_rate_staleness(spark, odd_root), odd_root, enrichment.RATE_STALENESS_SQL)
+
+
 def test_rate_coverage_matches_sql(spark, root):
     assert_same(enrichment.run_rate_coverage_daily(spark, root), root, enrichment.RATE_COVERAGE_DAILY_SQL)
 

@@ -29,6 +29,11 @@ CASES = [
     ("run_infer_tick_schema", "INFERRED_SCHEMA_SQL"),
     ("run_cross_feed_divergence", "CROSS_FEED_DIVERGENCE_SQL"),
     ("run_poll_gaps", "POLL_GAPS_SQL"),
+    ("run_feed_latency_alerts", "FEED_LATENCY_ALERTS_SQL"),
+    ("run_reference_prices_hourly", "REFERENCE_PRICES_HOURLY_SQL"),
+    ("run_daily_return_volatility", "DAILY_RETURN_VOLATILITY_SQL"),
+    ("run_asset_correlations", "ASSET_CORRELATIONS_SQL"),
+    ("run_implied_rate_check", "IMPLIED_RATE_CHECK_SQL"),
 ]
 
 

@@ -50,6 +50,27 @@ def test_hours_stay_open_while_lines_may_come(spark, tmp_path):
     assert [r.open for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [5.0]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (4, 2, 0, 3, 1), (2, 3, 4, 1, 0)])
+def test_alerts_follow_late_lines(spark, tmp_path, order):
+    """The earliest price of the hour before decides, in whatever order lines arrive."""
+    feeds = spark.createDataFrame([("f", ["coin"], ["usd"])], FEEDS)
+    lines = [tick("a", "1T10:10:00", 100.0), tick("b", "1T10:40:00", 101.0), tick("c", "1T11:10:00", 103.0),
+             tick("d", "1T11:10:00.000001", 103.0), tick("e", "1T23:50:00", 90.0)]
+    folder, out = arriving(spark, f"{tmp_path}/in", [lines[k] for k in order], ends=False), f"{tmp_path}/alerts"
+    jobs.price_alerts(common.read_files(spark, folder, schemas.TICK_LOG_SCHEMA, 1), feeds, f"{tmp_path}/quotes", out, f"{tmp_path}/checkpoint")
+    found = jobs.current_alerts(spark, out).collect()
+    assert [(r.price, r.from_price, str(r.tick_time)) for r in found] == [(103.0, 100.0, "2024-01-01 11:10:00")]
+
+
+def test_alerts_are_delivered_and_withdrawn_during_the_stream(spark, tmp_path):
+    feeds = spark.createDataFrame([("f", ["coin"], ["usd"])], FEEDS)
+    lines = [tick("a", "1T10:10:00", 100.0), tick("c", "1T10:50:00", 110.0), tick("b", "1T10:00:00", 109.0)]
+    folder, out = arriving(spark, f"{tmp_path}/in", lines, ends=False), f"{tmp_path}/alerts"
+    jobs.price_alerts(common.read_files(spark, folder, schemas.TICK_LOG_SCHEMA, 1), feeds, f"{tmp_path}/quotes", out, f"{tmp_path}/checkpoint")
+    told = common.delivered(spark, out, jobs.ALERTS_SCHEMA).where("hour(hour_start) = 10").orderBy("_batch").collect()
+    assert [[x.price for x in r.alerts] for r in told] == [[], [110.0], [100.0]]
+
+
 def test_late_and_repeated_rows_are_written_once(spark, tmp_path):
     out, days = f"{tmp_path}/out", ["2024-01-01", "2024-01-02", None]
     batches = [[(1, days[0]), (2, days[1])], [(3, days[1]), (1, days[0]), (4, None)], [(4, None), (5, days[0]), (5, days[0])], []]

@@ -22,6 +22,8 @@ from pyspark.sql.window import Window
 
 from tickflow import schemas
 from tickflow.functions.time import utc_date
+from tickflow.operators import sequences
+from tickflow.operators.rates import run_start
 from tickflow.sources.tables import dimension
 
 
@@ -64,6 +66,18 @@ def with_day_rates(ticks: DataFrame, day_rates: DataFrame, assets=schemas.CORE_A
     return _convert(joined, F.col("_rate"), F.col("_day"), assets, quote, target)
 
 
+def with_known_rates(ticks: DataFrame, runs: DataFrame, first_run, assets=schemas.CORE_ASSETS,
+                     quote=schemas.CORE_QUOTE, target=schemas.CORE_TARGET) -> DataFrame:
+    """Convert each tick with the rate that its hourly run knew, if that is dated the tick's UTC day.
+
+    ``runs`` is what ``rates.known_rates`` returns and ``first_run`` its first hour.
+    """
+    known = dimension(runs.select(F.col("run_at").alias("_run"), F.col("published_at").alias("_at"), F.col("rate").alias("_rate")))
+    joined = ticks.join(known, F.col("_run") == run_start(F.col("timestamp"), F.lit(first_run)), "left")
+    same_day = utc_date(F.col("_at")) == utc_date(F.col("timestamp"))
+    return _convert(joined, F.when(same_day, F.col("_rate")), F.when(same_day, utc_date(F.col("_at"))), assets, quote, target)
+
+
 def rate_calendar(publications: DataFrame) -> DataFrame:
     """One row per day from the first publication day to one day after the last.
 
@@ -81,9 +95,8 @@ def rate_calendar(publications: DataFrame) -> DataFrame:
     return cal.withColumn("carry", F.last(F.try_element_at(F.col("pubs"), F.lit(-1)), ignorenulls=True).over(w))
 
 
-def with_last_known_rate(ticks: DataFrame, publications: DataFrame, assets=schemas.CORE_ASSETS,
-                         quote=schemas.CORE_QUOTE, target=schemas.CORE_TARGET) -> DataFrame:
-    """Convert each tick with the latest publication at or before it (an as-of lookup).
+def last_known(ticks: DataFrame, publications: DataFrame) -> DataFrame:
+    """Add ``_chosen``, the latest publication at or before each tick (an as-of lookup).
 
     The as-of join is an equi-join on the UTC day against ``rate_calendar``:
     the answer is the last same-day publication not after the tick, else the
@@ -92,17 +105,34 @@ def with_last_known_rate(ticks: DataFrame, publications: DataFrame, assets=schem
     cal = rate_calendar(publications)
     last_day = cal.agg(F.max("day")).first()[0]
     if last_day is None:
-        nothing = F.lit(None).cast("double")
-        return _convert(ticks, nothing, F.lit(None).cast("date"), assets, quote, target)
+        return ticks.withColumn("_chosen", F.lit(None).cast("struct<published_at:timestamp,fetch_id:bigint,rate:double>"))
     cal = dimension(cal.select(F.col("day").alias("_day"), F.col("pubs").alias("_pubs"), F.col("carry").alias("_carry")))
     lookup = F.when(F.col("timestamp").isNotNull(), F.least(utc_date(F.col("timestamp")), F.lit(last_day)))
     joined = ticks.join(cal, F.col("_day") == lookup, "left")
     same_day = F.filter(F.col("_pubs"), lambda p: p["published_at"] <= F.col("timestamp"))
     chosen = F.when(F.size(same_day) > 0, F.try_element_at(same_day, F.lit(-1))).otherwise(F.col("_carry"))
-    joined = joined.withColumn("_chosen", chosen)
+    return joined.withColumn("_chosen", chosen).drop("_day", "_pubs", "_carry")
+
+
+def with_last_known_rate(ticks: DataFrame, publications: DataFrame, assets=schemas.CORE_ASSETS,
+                         quote=schemas.CORE_QUOTE, target=schemas.CORE_TARGET) -> DataFrame:
+    """Convert each tick with the latest publication at or before it."""
+    joined = last_known(ticks, publications)
     return _convert(joined, F.col("_chosen.rate"), utc_date(F.col("_chosen.published_at")), assets, quote, target)
 
 
+def rate_staleness(ticks: DataFrame, publications: DataFrame, max_age: float = 86_400) -> DataFrame:
+    """How old the last known rate is at each tick, and how many ticks of that day relied on one older than ``max_age`` seconds."""
+    dated = last_known(ticks.where(F.col("timestamp").isNotNull()), publications)
+    published = F.col("_chosen.published_at")
+    age = (F.unix_micros("timestamp") - F.unix_micros(published)) / F.lit(1e6)
+    rows = sequences.materialize(dated.select(
+        "log_file", "line_no", "timestamp", F.col("_chosen.rate").alias("RATE"), published.alias("published_at"), age.alias("age_seconds"),
+        F.coalesce(age > max_age, F.lit(False)).alias("stale"), utc_date(F.col("timestamp")).alias("_date")))
+    days = rows.groupBy("_date").agg(F.count_if("stale").alias("stale_ticks_that_day"))
+    return rows.join(dimension(days), "_date").drop("_date")
+
+
 def multi_currency(quotes: DataFrame, usd_history: DataFrame, targets) -> DataFrame:
     """Convert quotes into each target currency with USD-based rates of the tick's UTC day.
 

@@ -9,7 +9,7 @@ when its body is a JSON object with ``result`` 'success', a ``base_code``, a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -146,6 +146,31 @@ def latest_rate(usable_fetches: DataFrame, base: str = "USD", currency: str = "M
     )
 
 
+def run_start(time: Column, first: Column | None = None) -> Column:
+    """Start of the first hourly run at or after ``time``, and not before ``first``."""
+    hour = F.date_trunc("hour", time - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 HOUR")
+    return hour if first is None else F.greatest(hour, first)
+
+
+def known_rates(usable_fetches: DataFrame, last_run: Column, base: str = "USD", currency: str = "MAD") -> DataFrame:
+    """For each hourly run, the pair's latest publication among the answers received by its start.
+
+    Covers the runs from the first that knows a rate to ``last_run``, or only the
+    first if that comes later. One row for each hour, so the running maximum over
+    all of them stays small.
+    """
+    pair = usable_fetches.where((F.col("base_code") == base) & F.col("fetched_at").isNotNull()).select(
+        run_start(F.col("fetched_at")).alias("run_at"), "fetch_id", "published_at",
+        F.try_element_at(F.col("rates"), F.lit(currency)).alias("rate"),
+    ).where(F.col("rate").isNotNull())
+    newest = pair.groupBy("run_at").agg(F.max(F.struct("published_at", "fetch_id", "rate")).alias("new"))
+    bounds = newest.agg(F.min("run_at").alias("first")).where(F.col("first").isNotNull())
+    last = F.greatest(F.col("first"), last_run)
+    runs = bounds.select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 HOUR"))).alias("run_at"))
+    known = F.max("new").over(Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.join(newest, "run_at", "left").select("run_at", known.alias("known")).select("run_at", "known.*")
+
+
 def fx_publications(usable_fetches: DataFrame, target: str = "MAD") -> DataFrame:
     """The publisher's distinct publications, with how often each was fetched."""
     mad = F.try_element_at(F.col("rates"), F.lit(target))

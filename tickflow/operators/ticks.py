@@ -89,6 +89,11 @@ def flatten_quotes_long(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def quotes_of(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
     """The same for lines that parse_log() has parsed."""
+    return quote_lists(parsed, feeds).select("log_file", "line_no", "feed", "tick_time", F.inline("quotes"))
+
+
+def quote_lists(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """One row per line, with all its quotes in an array of (asset_id, currency, price)."""
     joined = parsed.where(F.col("obj").isNotNull()).join(feeds.select("feed", "asset_ids", "vs_currencies"), "feed")
     # Each configured asset's object is converted once per line, then its
     # configured currencies are read from that map.
@@ -108,9 +113,22 @@ def quotes_of(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
             ),
         ),
     ))
-    return joined.select("log_file", "line_no", "feed", "tick_time", F.inline(quotes)).select(
-        "log_file", "line_no", "feed", "tick_time", "asset_id", "currency", "price"
-    )
+    return joined.select("log_file", "line_no", "feed", "tick_time", quotes.alias("quotes"))
+
+
+def currency_pairs(parsed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each two quotes of one asset in one line: the codes in upper case and in order, and the implied rate between them.
+
+    Pairs are formed inside the line, which holds few quotes, so nothing is joined.
+    Only prices above 0 count.
+    """
+    def pairs(a: Column) -> Column:
+        others = F.filter("quotes", lambda b: (b["asset_id"] == a["asset_id"]) & (F.upper(b["currency"]) > F.upper(a["currency"])) & (b["price"] > 0))
+        return F.transform(F.when(a["price"] > 0, others), lambda b: F.struct(
+            F.upper(a["currency"]).alias("from_currency"), F.upper(b["currency"]).alias("to_currency"), (b["price"] / a["price"]).alias("rate")))
+
+    found = F.flatten(F.filter(F.transform("quotes", pairs), lambda x: x.isNotNull()))
+    return quote_lists(parsed, feeds).select("feed", "tick_time", F.inline(found))
 
 
 def bad_line_reason(obj: Column, tick_time: Column) -> Column:

@@ -70,6 +70,12 @@ def run_convert_with_last_known_rate(spark: SparkSession, root: str) -> DataFram
     return enrich.with_last_known_rate(core, pubs).select(*COLUMNS)
 
 
+def run_rate_staleness(spark: SparkSession, root: str, max_age: float = 86_400) -> DataFrame:
+    """How old the exchange rate behind each core tick's conversion is under the last-known-rate rule."""
+    pubs = rates.publications_of_pair(inputs.usable_fx(spark, root), "USD", schemas.CORE_TARGET)
+    return enrich.rate_staleness(ticks.core_ticks(inputs.lines(spark, root, schemas.CORE_FEED)), pubs, max_age)
+
+
 def run_preview_rate_day(spark: SparkSession, root: str) -> DataFrame:
     """The first twenty enriched ticks of the rate's day, in time order, with their rank."""
     order = [F.col(c).asc_nulls_last() for c in ("timestamp", "BTC_usd", "ETH_usd")]
@@ -186,3 +192,16 @@ ENRICHED_TICKS_DAY_RATE_DATED_SQL = f"""
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS tick_date, *
 FROM ({ENRICHED_TICKS_DAY_RATE_SQL})
 """
+
+RATE_STALENESS_SQL = f"""
+WITH {CORE_TICKS_CTE}, {FX_USABLE_CTE},
+pubs AS (SELECT published_at, arg_max(rate, fetch_id) AS rate FROM usd_mad GROUP BY 1),
+aged AS (
+  SELECT t.log_file, t.line_no, t."timestamp", p.rate AS RATE, p.published_at,
+         (epoch_us(t."timestamp") - epoch_us(p.published_at)) / 1000000.0 AS age_seconds
+  FROM core_ticks t ASOF LEFT JOIN pubs p ON t."timestamp" >= p.published_at WHERE t."timestamp" IS NOT NULL
+)
+SELECT *, coalesce(age_seconds > 86400, false) AS stale,
+       count(*) FILTER (WHERE age_seconds > 86400) OVER (PARTITION BY CAST(timezone('UTC', "timestamp") AS DATE)) AS stale_ticks_that_day
+FROM aged
+"""

@@ -124,6 +124,11 @@ def run_response_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     return requests.latency_daily(_responses(spark, root))
 
 
+def run_feed_latency_alerts(spark: SparkSession, root: str, factor: float = 2.0) -> DataFrame:
+    """Ten-minute windows in which a feed answered much more slowly than over the day before."""
+    return requests.latency_alerts(_responses(spark, root), factor)
+
+
 # --- exchange rates -----------------------------------------------------------------------
 
 def run_latest_rate_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +192,26 @@ def run_approx_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return market.approx_daily_quantiles(inputs.quotes(spark, root))
 
 
+def run_reference_prices_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """One price per asset and hour that no single feed decides."""
+    history = rates.latest_rate_per_day(inputs.usable_fx(spark, root)).where(F.col("base") == "USD")
+    return market.reference_prices(inputs.quotes(spark, root, distinct=False), history)
+
+
+def run_daily_return_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return market.daily_volatility(inputs.quotes(spark, root, distinct=False))
+
+
+def run_asset_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return market.asset_correlations(run_daily_price_summary(spark, root))
+
+
+def run_implied_rate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange rates implied by quotes of one asset in two currencies, beside the published ones."""
+    pairs = ticks.currency_pairs(ticks.parse_log(inputs.lines(spark, root)), tables.feed_config(spark, root))
+    return market.implied_rates(pairs, run_cross_rates(spark, root))
+
+
 # --- the target table ---------------------------------------------------------------------
 
 def _target(spark: SparkSession, root: str) -> DataFrame:
@@ -581,3 +606,81 @@ SELECT q.log_file, q.line_no, q.feed, q.tick_time, q.asset_id, q.currency, q.pri
 FROM q LEFT JOIN usd a ON a.rate_date = q.d AND a.currency = upper(q.currency)
        LEFT JOIN usd b ON b.rate_date = q.d AND b.currency = q.target
 """
+
+_COUNTED_CTE = f"""
+{LOG_LINES_CTE}, {LONG_QUOTES_CTE},
+counted AS (
+  SELECT DISTINCT ON (feed, tick_time, asset_id, currency) * FROM long_quotes WHERE tick_time IS NOT NULL AND price > 0
+  ORDER BY feed, tick_time, asset_id, currency, log_file, line_no
+)"""
+
+REFERENCE_PRICES_HOURLY_SQL = f"""
+WITH {_COUNTED_CTE}, {FX_USABLE_CTE}, {RATE_HISTORY_CTE},
+usd_rates AS (SELECT * FROM rate_history WHERE base = 'USD' AND rate > 0),
+usd AS (
+  SELECT asset_id, feed, date_trunc('hour', tick_time) AS hour_start, CASE WHEN q.currency = 'usd' THEN price ELSE price / r.rate END AS p
+  FROM counted q LEFT JOIN usd_rates r ON r.currency = upper(q.currency) AND r.rate_date = CAST(timezone('UTC', tick_time) AS DATE)
+),
+own AS (SELECT asset_id, hour_start, feed, median(p) AS p FROM usd WHERE p IS NOT NULL GROUP BY ALL),
+hourly AS (SELECT asset_id, hour_start, count(*) AS feeds, median(p) AS p FROM own GROUP BY ALL),
+hours AS (SELECT asset_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM hourly GROUP BY 1),
+filled AS (
+  SELECT h.asset_id, h.hour_start, coalesce(feeds, 0) AS feeds,
+         last_value(p IGNORE NULLS) OVER (PARTITION BY h.asset_id ORDER BY h.hour_start) AS price_usd
+  FROM hours h LEFT JOIN hourly USING (asset_id, hour_start)
+)
+SELECT f.*, price_usd * m.rate AS price_mad
+FROM filled f LEFT JOIN usd_rates m ON m.currency = 'MAD' AND m.rate_date = CAST(timezone('UTC', hour_start) AS DATE)
+"""
+
+DAILY_RETURN_VOLATILITY_SQL = f"""
+WITH {_COUNTED_CTE},
+moves AS (
+  SELECT feed, asset_id, CAST(timezone('UTC', tick_time) AS DATE) AS trade_date,
+         ln(price / lag(price) OVER (PARTITION BY feed, asset_id, CAST(timezone('UTC', tick_time) AS DATE) ORDER BY tick_time)) AS r
+  FROM counted WHERE currency = 'usd'
+),
+own AS (SELECT feed, asset_id, trade_date, count(*) AS n, sum(r * r) AS v FROM moves WHERE r IS NOT NULL GROUP BY ALL)
+SELECT asset_id, trade_date, count(*) AS feeds, sum(n) AS returns, sqrt(avg(v)) AS volatility FROM own GROUP BY ALL
+"""
+
+ASSET_CORRELATIONS_SQL = f"""
+WITH daily AS ({DAILY_PRICE_SUMMARY_SQL}),
+moves AS (
+  SELECT a.asset_id, a.trade_date, ln(a.close / b.close) AS r
+  FROM daily a JOIN daily b ON a.asset_id = b.asset_id AND a.trade_date = b.trade_date + 1 WHERE a.close > 0 AND b.close > 0
+)
+SELECT a.asset_id AS asset_a, b.asset_id AS asset_b, count(*) AS days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN greatest(-1, least(1, corr(a.r, b.r))) END AS correlation
+FROM moves a JOIN moves b ON a.trade_date = b.trade_date AND a.asset_id < b.asset_id GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+IMPLIED_RATE_CHECK_SQL = f"""
+WITH {LOG_LINES_CTE}, {LONG_QUOTES_CTE},
+sound AS (SELECT * REPLACE (upper(currency) AS currency) FROM long_quotes WHERE tick_time IS NOT NULL AND price > 0),
+implied AS (
+  SELECT a.feed, CAST(timezone('UTC', a.tick_time) AS DATE) AS tick_date, a.currency AS from_currency, b.currency AS to_currency,
+         count(*) AS pairs, median(b.price / a.price) AS implied_rate
+  FROM sound a JOIN sound b ON a.log_file = b.log_file AND a.line_no = b.line_no AND a.asset_id = b.asset_id AND a.currency < b.currency
+  GROUP BY ALL
+)
+SELECT i.*, c.rate AS published_rate, implied_rate / c.rate AS ratio
+FROM implied i LEFT JOIN ({CROSS_RATES_SQL}) c
+  ON c.rate_date = i.tick_date AND c.from_currency = i.from_currency AND c.to_currency = i.to_currency
+"""
+
+FEED_LATENCY_ALERTS_SQL = f"""
+WITH {RESPONSES_CTE},
+timed AS (SELECT feed, requested_at, (epoch_us(fetched_at) - epoch_us(requested_at)) / 1000.0 AS ms FROM resp WHERE fetched_at IS NOT NULL),
+steps AS (
+  SELECT feed, to_timestamp(floor(epoch(requested_at) / 600) * 600) AS window_start, count(*) AS responses,
+         list_sort(list(ms)) AS own FROM timed GROUP BY ALL
+),
+known AS (
+  SELECT s.feed, s.window_start, s.responses, s.own, list_sort(list(t.ms)) AS earlier
+  FROM steps s JOIN timed t ON t.feed = s.feed AND t.requested_at >= s.window_start - INTERVAL 24 HOUR AND t.requested_at < s.window_start
+  GROUP BY ALL
+)
+SELECT feed, window_start, responses, own[(950 * len(own) + 999) // 1000] AS p95_ms, earlier[(len(earlier) + 1) // 2] AS median_ms
+FROM known WHERE p95_ms > 2 * median_ms
+"""

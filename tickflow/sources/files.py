@@ -38,6 +38,12 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and go on from the written rows."""
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str, schema=None):
     """Read a Parquet dataset, or return None when the path does not exist.
 
