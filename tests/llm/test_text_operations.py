@@ -157,10 +157,33 @@ def test_rare_personal_data_is_learnt(spark):
     rows += [(5000 + k, f"please write to name{k}.own@site{k}.example.com today") for k in range(40)]
     model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"), most=40)
     text = "please write to some.one at site.example.com today"
-    assert model is not None and model.threshold <= 1
+    assert model is not None and model.thresholds["email"] <= 1
     assert [kind for kind, *_ in model.further(text, [])] == ["email"]
 
 
+def test_loose_notations_are_found_where_they_are_common(spark):
+    """Made-up addresses and numbers, half of them loosely written, among sentences and numbers that aren't personal."""
+    rng = random.Random(8)
+    name = lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=7))
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    personal = {
+        "email": [lambda: f"{name()}@{name()}.example.com", lambda: f"{name()} at {name()} dot com", lambda: f"{name()} [at] {name()}.org"],
+        "phone": [lambda: f"+1 (555) {digits(3)}-{digits(4)}", lambda: f"(555) {digits(3)}-{digits(4)}"],
+        "secret": [lambda: f'token = "{rng.randbytes(16).hex()}"', lambda: rng.randbytes(12).hex().upper()],
+    }
+    clean = [lambda: f"they met at {name()}. Then it was over", lambda: f"on 2024-0{rng.randint(1, 9)}-1{digits(1)} at noon", lambda: f"version 2.{digits(3)}.{digits(4)}",
+             lambda: f"see /{name()}-{name()}-{name()}-2024", lambda: f"$ {digits(2)}.{digits(3)}.{digits(3)} in all"]
+    rows = [(kind, turn, f"{name()} {name()} {make()} {name()} {name()}") for kind, ways in personal.items() for turn, make in enumerate(ways) for _ in range(250)]
+    rows += [("", 0, f"{name()} {name()} {make()} {name()}") for make in clean for _ in range(250)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, kind string, way int, text string")
+    found = personal_data.find(docs, personal_data.train(docs)).collect()
+    loose = [r for r in found if r.way or r.kind == "secret"]
+    for kind in personal:
+        own = [r for r in loose if r.kind == kind]
+        assert sum(any(x.kind == kind for x in r.spans) for r in own) > 0.8 * len(own), kind
+    assert sum(bool(r.spans) for r in found if not r.kind) <= 0.01 * 250 * len(clean)
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     rng = random.Random(4)
     plain, marked = [f"word{k}" for k in range(50)], ["vile", "vilest"]

@@ -1,13 +1,17 @@
 """Personal data in text: strict patterns, and looser spans that boosted trees accept.
 
-The strict patterns always count. Generators propose further, overlapping spans
-in looser notations: addresses with written-out signs, numbers with other
-separators or without a country code. Boosted trees judge a span by its format
-and by what surrounds it, and the best of overlapping spans is taken if it
-reaches a threshold. They learn from the corpus itself: what the strict patterns
-match, also rewritten in the loose notations, against proposals they don't match.
-The threshold is the lowest that is right often enough on all documents that the
-trees haven't learnt from.
+The strict patterns always count. Generators propose further, overlapping spans:
+addresses with written-out signs, numbers with other separators or without a
+country code, and secrets such as passwords and keys. Boosted trees judge a span
+by its format and by what surrounds it, and the best of overlapping spans is taken
+if it reaches the threshold of its kind.
+
+The trees learn from the corpus itself. Right are strict matches rewritten in the
+loose notations, and values that are called a password or a key, also without that
+name. Wrong are spans that can't be personal: the end of a sentence in place of a
+domain, a bad check sum, dates, versions and amounts, words joined by hyphens. Any
+other proposal may be either and teaches nothing. A threshold is the lowest that is
+right often enough on all documents that the trees haven't learnt from.
 """
 
 from __future__ import annotations
@@ -26,7 +30,9 @@ from pyspark.sql import functions as F
 from tickflow.llm.boosting import BoostedTrees
 from tickflow.llm.texts import in_short_batches, small_batches
 
+#: Kinds with a strict pattern, and all that are looked for.
 KINDS = ["email", "ip", "card", "phone"]
+ALL_KINDS = [*KINDS, "secret"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -45,10 +51,18 @@ LOOSE = {
 HINTS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|write|card|visa|pay)\w*\W*$")
 #: Words before a number that isn't personal.
 OTHERWISE = re.compile(r"(?i)(?:\b(?:version|license|page|chapter|section|isbn|no|id|token|key)\b\W*|[=#$€£]\W*)$")
+#: A name that says that a secret follows, and the value behind it.
+NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|passphrase|credential|api[_-]?key|access[_-]?key)\w{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?([^\s\"',;<>]{6,200})")
+#: Long runs of letters and digits.
+RUN = re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+-]{16,200}(?![\w/+-])")
+#: Ends of domains that a loosely written address may have.
+DOMAINS = "com org net edu gov io co info biz dev app me us uk de fr es it nl eu ch at be pl ru cn jp in br au ca test example".split()
+#: Numbers that aren't personal, by form; a digit stands for any.
+IMPERSONAL = ["2024-03-05 10", "05.03.2024", "12.345.678", "1.204.3301", "978-3-16-148410-0", "1000000.55", "3/4/2023 12"]
 #: Most documents with proposals that the trees learn from.
 MOST_DOCUMENTS = 5000
 #: What most texts with a strict match hold, for Spark to find them by.
-LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|\+[0-9][ ().0-9-]{6}|[0-9]{4}(?:[ -]?[0-9]{4}){3}"
+LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|\+[0-9][ ().0-9-]{6}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|(?i)(token|secret|passw|key)\w*[\"']?\s*[:=]"
 PRECISION = 0.99
 #: Steps of probability in which spans are counted to find the threshold.
 STEPS = 10_000
@@ -95,34 +109,56 @@ def proposals(text: str) -> list[tuple[str, int, int]]:
     if DIGIT.search(text):
         for kind in ("card", "phone"):
             spans += [(kind, *m.span(1)) for m in LOOSE[kind].finditer(text) if len(DIGIT.findall(m[1])) >= 7]
+        spans += [("secret", *m.span()) for m in RUN.finditer(text) if DIGIT.search(m[0]) and re.search("[A-Za-z]", m[0])]
+    if "=" in text or ":" in text:
+        spans += {("secret", *m.span(1)) for m in NAMED.finditer(text)} - {*spans}
     return spans
 
 
 def describe(text: str, kind: str, start: int, end: int) -> list[float]:
     """Features of the format and the surroundings of a span."""
     span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 1]
-    groups = re.findall("[0-9]+", span)
+    groups, letters = re.findall("[0-9]+", span), re.findall("[A-Za-z]+", span)
     digits = "".join(groups)
     return [
-        KINDS.index(kind), len(span), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
+        ALL_KINDS.index(kind), len(span), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         len({*re.sub(r"\w", "", span)}), "(" in span, "@" in span, span.count("."), len(re.split(r"\W+", span)[-1]),
+        re.split(r"\W+", span)[-1].lower() in DOMAINS, bool(re.search(r"\. ?[A-Z][a-z]", span)),
         bool(digits) and luhn(digits), bool(HINTS.search(before)), bool(OTHERWISE.search(before)),
         before[-1:].isspace() or not before, after.isspace() or not after, after.isalnum(), before[-1:] in "\"'=/",
+        len(groups) + len(letters), max(map(len, letters), default=0), len({*span}) / len(span), len(digits) / len(span),
+        len(re.findall("[aeiouAEIOU]", span)) / len(span), bool(NAMED.search(text[max(0, start - 40):end])),
     ]
 
 
-def _rewritten(text: str, kind: str, start: int, end: int, turn: int) -> tuple[str, int, int]:
-    """A strict match in a looser notation, in place."""
+def _impersonal(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a proposal can't be personal data, whatever it is."""
+    span = text[start:end]
+    if kind == "email":  # "we met at noon. Then"
+        return bool(re.search(r"\. ?[A-Z][a-z]", span)) or re.split(r"\W+", span)[-1].lower() not in DOMAINS
+    if kind == "card":
+        return not luhn("".join(DIGIT.findall(span)))
+    return kind == "phone" and bool(OTHERWISE.search(text[max(0, start - 24):start]))
+
+
+def _variants(text: str, kind: str, start: int, end: int, turn: int) -> Iterator[tuple[str, str, int]]:
+    """Other texts in place of a span that is personal: (kind, text, 1 if that is personal too)."""
     span = text[start:end]
     if kind == "email":
         span = re.sub("[0-9]+", "n", span) if turn % 2 else span
-        new = [span.replace("@", " at ").replace(".", " dot "), span.replace("@", " [at] "), span.replace("@", " @ ")][turn % 3]
+        short = re.sub(r"@.*[.](?=.*[.])", "@", span)  # the last two parts of the domain
+        yield kind, (short if turn % 3 else span).replace("@", " at ").replace(".", " dot "), 1
+        yield kind, (span if turn % 3 else short).replace("@", [" at ", " [at] ", " @ "][turn % 3]), 1
     elif kind == "card":
         digits = re.sub("[ -]", "", span)
-        new = [".", "  ", "/"][turn % 3].join(digits[k:k + 4] for k in range(0, len(digits), 4))
-    else:
-        new = re.sub(r"^\+[0-9]{1,3}[ .-]*", "", span) if turn % 2 else re.sub("[ .-]+", "/", span.lstrip("+"))
-    return text[:start] + new + text[end:], start, start + len(new)
+        yield kind, [".", "  ", "/"][turn % 3].join(digits[k:k + 4] for k in range(0, len(digits), 4)), 1
+    elif kind == "phone":
+        yield kind, re.sub(r"^\+[0-9]{1,3}[ .-]*", "", span) if turn % 2 else re.sub("[ .-]+", "/", span.lstrip("+")), 1
+        yield kind, re.sub("[0-9]", lambda m: str((int(m[0]) + turn) % 10), IMPERSONAL[turn % len(IMPERSONAL)]), 0
+    elif kind == "secret":
+        yield kind, span.upper() if turn % 2 else span, 1
+        words = re.findall("[A-Za-z]{2,}", text)[:4] or ["word"]
+        yield kind, "-_/"[turn % 3].join([*words, str(turn % 3000)]), 0
 
 
 def _learn(texts: list[str]) -> tuple[list[list[float]], list[int]]:
@@ -130,29 +166,29 @@ def _learn(texts: list[str]) -> tuple[list[list[float]], list[int]]:
     features, labels = [], []
     for text in texts:
         strict, turn = strict_spans(text), zlib.crc32(text.encode())
-        for kind, start, end in proposals(text):
-            if not any(a < end and start < b for _, a, b in strict):
-                features.append(describe(text, kind, start, end))
+        named = [("secret", *m.span(1)) for m in NAMED.finditer(text) if DIGIT.search(m[1])]
+        for span in proposals(text):
+            if not any(a < span[2] and span[1] < b for _, a, b in strict) and _impersonal(text, *span):
+                features.append(describe(text, *span))
                 labels.append(0)
-        for kind, start, end in strict:
-            if kind != "ip":
-                near, left = text[max(0, start - 40):end + 40], max(0, start - 40)
-                features.append(describe(*_placed(_rewritten(near, kind, start - left, end - left, turn), kind)))
-                labels.append(1)
+        for span in named:
+            features.append(describe(text, *span))
+            labels.append(1)
+        for kind, start, end in strict + named:
+            # A secret's other texts stand without the name before it.
+            before = NAMED.sub("", text[max(0, start - 40):end])[-40:] if kind == "secret" else text[max(0, start - 40):start]
+            for _, new, personal in _variants(text[max(0, start - 40):end + 40], kind, start - max(0, start - 40), end - max(0, start - 40), turn):
+                features.append(describe(before + new + text[end:end + 40], kind, len(before), len(before) + len(new)))
+                labels.append(personal)
     return features, labels
 
 
-def _placed(found: tuple[str, int, int], kind: str) -> tuple[str, str, int, int]:
-    text, start, end = found
-    return text, kind, start, end
-
-
 @dataclass
 class SpanModel:
-    """Trees and the least probability of a span that counts."""
+    """Trees, and for each kind the least probability of a span that counts."""
 
     trees: BoostedTrees
-    threshold: float
+    thresholds: dict[str, float]
 
     def further(self, text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         """Accepted proposals that overlap neither a strict span nor a better one."""
@@ -162,7 +198,7 @@ class SpanModel:
         sure = self.trees.predict(np.array([describe(text, *x) for x in spans], float))
         taken = []
         for p, (kind, start, end) in sorted(zip(sure.tolist(), spans, strict=True), key=lambda x: (-x[0], x[1][1] - x[1][2], x[1])):
-            if p >= self.threshold and not any(a < end and start < b for _, a, b in taken):
+            if p >= self.thresholds.get(kind, 2) and not any(a < end and start < b for _, a, b in taken):
                 taken.append((kind, start, end))
         return taken
 
@@ -171,7 +207,7 @@ def train(docs: DataFrame, most: int = MOST_DOCUMENTS, precision: float = PRECIS
     """A model whose trees learn from at most ``most`` documents, and whose threshold is set on all others.
 
     The documents are chosen by a hash of their text from one half of those with
-    digits or an @; up to half of them look like they hold personal data, however
+    digits, an @ or an "at"; up to half of them look like they hold personal data, however
     rare that is. None if they hold no strict match or nothing else to tell it
     from; then only strict patterns count.
     """
@@ -183,7 +219,7 @@ def train(docs: DataFrame, most: int = MOST_DOCUMENTS, precision: float = PRECIS
                      if own == likely), default=-(2**63)) for likely in (True, False)]
         return pa.table({"trees": [pickle.dumps(trees)], "last_likely": last[:1], "last_other": last[1:]})
 
-    marked = docs.select("text").filter(F.col("text").rlike("[0-9@]")).withColumns(
+    marked = docs.select("text").filter(F.col("text").rlike(r"[0-9@]| at |[(\[]at[)\]]")).withColumns(
         {"mark": F.xxhash64("text"), "likely": F.col("text").rlike(LIKELY)})
     learning = F.col("mark").bitwiseAND(F.lit(1)) == 0
     likely, other = (marked.filter(learning & kind).orderBy("mark").limit(most // 2) for kind in (F.col("likely"), ~F.col("likely")))
@@ -192,35 +228,38 @@ def train(docs: DataFrame, most: int = MOST_DOCUMENTS, precision: float = PRECIS
     if trees is None:
         return None
     learnt = learning & (F.col("mark") <= F.when(F.col("likely"), row[1]).otherwise(row[2]))
-    return SpanModel(trees, _threshold(marked.filter(~learnt).select("text"), trees, precision))
+    return SpanModel(trees, _thresholds(marked.filter(~learnt).select("text"), trees, precision))
 
 
-def _threshold(docs: DataFrame, trees: BoostedTrees, precision: float) -> float:
-    """The least probability, from a half, above which ``precision`` of the spans are right; 2 if there is none."""
+def _thresholds(docs: DataFrame, trees: BoostedTrees, precision: float) -> dict[str, float]:
+    """For each kind, the least probability, from a half, above which ``precision`` of the spans are right, if there is one."""
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             x, y = _learn(batch.column("text").to_pylist())
             if y:
-                step = np.minimum(trees.predict(np.array(x, float)) * STEPS, STEPS - 1).astype(np.int64)
+                x = np.array(x, float)
+                step = np.minimum(trees.predict(x) * STEPS, STEPS - 1).astype(np.int64) + STEPS * x[:, 0].astype(np.int64)
                 n, right = np.bincount(step), np.bincount(step, np.array(y)).astype(np.int64)
                 used = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), pa.array(right[used])], names=["step", "n", "good"])
 
     counts = in_short_batches(docs).mapInArrow(scores, "step long, n long, good long").groupBy("step").agg(F.sum("n"), F.sum("good")).collect()
-    total = right = 0
-    least = 2.0
-    for step, n, good in sorted(counts, reverse=True):
-        total, right = total + n, right + good
-        if right >= precision * total:
-            least = max(0.5, step / STEPS)
+    least = {}
+    for place, kind in enumerate(ALL_KINDS):
+        own = sorted(((step % STEPS, n, good) for step, n, good in counts if step // STEPS == place), reverse=True)
+        total = right = 0
+        for (_, n, good), (below, *_) in zip(own, [*own[1:], (-1,)], strict=False):
+            total, right = total + n, right + good
+            if right >= precision * total:
+                least[kind] = max(0.5, (below + 1) / STEPS)  # down to where the next spans lie
     return least
 
 
 def _all_spans(text: str, model: SpanModel | None) -> list[tuple[str, int, int, bool]]:
     strict = strict_spans(text)
     spans = [(*span, True) for span in strict] + [(*span, False) for span in (model.further(text, strict) if model else [])]
-    return sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1], x[2]))
+    return sorted(spans, key=lambda x: (ALL_KINDS.index(x[0]), x[1], x[2]))
 
 
 def _with_column(docs: DataFrame, name: str, kind: str, make: Callable[[str | None], object], arrow: pa.DataType) -> DataFrame:
