@@ -213,3 +213,24 @@ def test_exact_search_matches_all_products(spark):
         scores = np.round(exact @ exact[query], 12)
         assert got[query] == [k for k in np.lexsort((np.arange(900), -scores)).tolist() if k != query][:5]
     assert set(got) == set(range(0, 900, 20))
+
+
+def test_trees_skip_most_of_clustered_vectors(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(60, 48))[rng.integers(0, 60, 9000)] + 0.4 * rng.normal(size=(9000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    tree, queries = vantage_search.VantageTree(vectors), vectors[::45]
+    reach = vantage_search.least_reach(tree, queries[::2], 10, 0.95)
+    exact = tree.search(queries[1::2], 10, 1.0)[0]
+    before = tree.compared
+    found = tree.search(queries[1::2], 10, reach)[0]
+    assert tree.compared - before < 0.4 * len(queries[1::2]) * len(vectors)
+    assert np.mean([len({*a} & {*b}) / 10 for a, b in zip(exact.tolist(), found.tolist(), strict=True)]) >= 0.9
+
+    rows = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    searched = {}
+    for r in vantage_search.nearest(rows, "vec_id % 100 = 0", 10, shard_rows=4000).collect():
+        searched.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::100] @ vectors.T
+    best = [[x for x in order if x != 100 * k][:10] for k, order in enumerate(np.argsort(-scores, axis=1)[:, :11].tolist())]
+    assert np.mean([len(searched[100 * k] & {*own}) / 10 for k, own in enumerate(best)]) >= 0.9

@@ -27,18 +27,13 @@ LEAST_QUALITY = 0.3
 LEAST_TOXIC = 0.3
 
 
-def parts_of(spark: SparkSession) -> int:
-    """Parts that words are dealt into: two for each shuffle partition, as a part is held in memory."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
-    return shingle_join.similar_groups(spark, table(spark, root, "documents"), parts_of(spark))
+    return shingle_join.similar_groups(spark, table(spark, root, "documents"))
 
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +44,7 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the others."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    return repeated_passages.remove_repeats(docs, parts_of(spark), join_all=True).select(
+    return repeated_passages.remove_repeats(docs, join_all=True).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

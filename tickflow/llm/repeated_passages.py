@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import (
-    DEALT, dealt, gathered, hash_texts, in_short_batches, raw_texts, share_of, small_batches, windows)
+    DEALT, dealt, gathered, hash_texts, in_short_batches, parts_of, raw_texts, share_of, small_batches, spare_name, windows)
 
 WINDOW = 13
 #: The longest block of which any window holds a whole one.
@@ -85,20 +85,23 @@ def _spread(marks: np.ndarray, size: int) -> np.ndarray:
     return total[size:] > total[:-size]
 
 
-def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, parts: int | None = None, join_all: bool = False) -> DataFrame:
     """Cuts each word covered by ``WINDOW`` words in a row that also stand in a document with a smaller id.
 
     Keeps all rows and columns of ``docs`` (doc_id, text and any others) and adds
-    n_words and n_removed, which replace columns of these names; a column home is dropped. A text that
+    n_words and n_removed, which replace columns of these names. A text that
     loses words becomes its other words joined by one space; with ``join_all``,
     so do the rest. Null text has no words and stays null, unless joined. Rows
     without an id are left alone and no source of repeats. Rows with the same id
     don't count against each other. ``parts`` is how many parts the work is dealt
-    into; a part holds its share of the texts in memory.
+    into, by default as the size of ``docs`` asks for; a part holds its share of the
+    texts in memory.
     """
-    docs = in_short_batches(docs).drop("n_words", "n_removed", "home").withColumn("doc_id", F.col("doc_id").cast("long"))
+    parts = parts or parts_of(docs)
+    docs = in_short_batches(docs).drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     homes = max(1, parts // 2)  # each part answers each home with one row
-    home = home_of(homes).alias("home")
+    group = spare_name(docs, "home")
+    home = home_of(homes).alias(group)
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -168,9 +171,9 @@ def remove_repeats(docs: DataFrame, parts: int, join_all: bool = False) -> DataF
         columns = [pa.array(kept, pa.string()) if name == "text" else texts.column(name) for name in names]
         return pa.table([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=[*names, "n_words", "n_removed"])
 
-    names, homed = docs.columns, docs.select("*", home).groupBy("home")
+    names, homed = docs.columns, docs.select("*", home).groupBy(group)
     found = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(blocks, DEALT).groupBy("part").applyInArrow(hits, DEALT)
-    narrow = docs.select("doc_id", "text", home).groupBy("home")
+    narrow = docs.select("doc_id", "text", home).groupBy(group)
     same = narrow.cogroup(found.groupBy("part")).applyInArrow(candidates, DEALT).groupBy("part").applyInArrow(repeats, DEALT)
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     return homed.cogroup(same.groupBy("part")).applyInArrow(cut, f"{kinds}, n_words long, n_removed long")

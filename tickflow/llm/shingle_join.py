@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.components import Forest, components
 from tickflow.llm.texts import (
-    BASE, DEALT, dealt, gathered, hash_texts, in_short_batches, raw_texts, share_of, small_batches, windows)
+    BASE, DEALT, dealt, gathered, hash_texts, in_short_batches, parts_of, raw_texts, share_of, small_batches, windows)
 from tickflow.session import work_dir
 
 SHINGLE = 5
@@ -222,13 +222,14 @@ def _large_block_links(members: DataFrame, large: DataFrame, block_sets: int) ->
     return stars.union(index.union(queries).groupBy("block", "piece", "turn").applyInArrow(search, "a long, b long"))
 
 
-def similar_groups(spark: SparkSession, docs: DataFrame, parts: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+def similar_groups(spark: SparkSession, docs: DataFrame, parts: int | None = None, block_sets: int = BLOCK_SETS) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links lead to, a document's own
     included. Null or blank texts have no shingles and link with nothing. Rows
     without an id stay, but lend no id to others. Repeated rows link with each other.
     """
+    parts = parts or parts_of(docs)
     docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), "text")
     folder = work_dir(spark, "groups")
     memberships(docs).write.parquet(f"{folder}/members")

@@ -50,6 +50,24 @@ def in_short_batches(docs: DataFrame, rows: int = 500) -> DataFrame:
     return docs
 
 
+#: Bytes of a stored table whose texts one part holds in memory.
+PART_BYTES = 8 << 20
+
+
+def parts_of(docs: DataFrame) -> int:
+    """Parts to deal the words of ``docs`` into: as many as its size asks for, and two for each shuffle partition at least."""
+    stored = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(stored, 1 << 50) // PART_BYTES)
+
+
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that is no column of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, one row at least."""
     for batch in batches:

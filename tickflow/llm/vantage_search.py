@@ -5,7 +5,10 @@ get one more component that brings them to the length of the shard's longest.
 Each tree node splits its vectors by their distance to a vantage point. By the
 triangle inequality, the far side can hold no nearer vector if the query is
 farther from the border than from its k-th best so far. ``reach`` scales that
-distance: 1 is an exact search, less visits fewer leaves.
+distance: 1 is an exact search, less visits fewer leaves. How much less depends on
+the vectors, so the reach is measured on a sample: the least that finds enough of
+the nearest. Clustered vectors need a small part of the comparisons then; where all
+vectors are about equally far from each other, no tree can skip much.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 256
+LEAF = 128
+#: Vectors, and queries among them, that the reach is measured on.
+SAMPLE, ASKED = 16_384, 256
 
 
 class VantageTree:
@@ -30,6 +35,7 @@ class VantageTree:
         squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.length = math.sqrt(squares.max())
         self.rest = np.sqrt(np.maximum(self.length**2 - squares, 0))
+        self.compared = 0  # pairs of vectors
         self.root = self._split(np.arange(len(vectors)))
 
     def _split(self, rows: np.ndarray) -> np.ndarray | tuple:
@@ -44,6 +50,7 @@ class VantageTree:
         return int(point), border, self._split(rows[inside]), self._split(rows[~inside])
 
     def _distances(self, vectors: np.ndarray, rest: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        self.compared += len(vectors) * len(rows)
         inner = vectors @ self.vectors[rows].T + np.outer(rest, self.rest[rows])
         return np.sqrt(np.maximum(2 * self.length**2 - 2 * inner, 0))
 
@@ -88,17 +95,43 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("size", F.size("vector"))
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int, shard_rows: int = 16_384, query_rows: int = 2048, reach: float = 0.5) -> DataFrame:
+def least_reach(tree: VantageTree, queries: np.ndarray, k: int, recall: float) -> float:
+    """The smallest reach, in steps of 0.05, with which searches find the share ``recall`` of the k nearest."""
+    farthest = tree.search(queries, k, 1.0)[1].max(axis=1, keepdims=True)
+    for step in range(1, 20):
+        if (tree.search(queries, k, step / 20)[1] <= farthest * (1 + 1e-9)).mean() >= recall:
+            return step / 20
+    return 1.0
+
+
+def measured_reach(rows: DataFrame, k: int, recall: float) -> float:
+    """least_reach() on ``SAMPLE`` of the usable vectors, chosen by a hash of their id."""
+
+    def measure(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_numpy()
+        common = np.bincount(sizes).argmax()
+        values = np.unique(_matrix(table.filter(pa.array(sizes == common)).column("vector")), axis=0)
+        reach = least_reach(VantageTree(values), values[::-(-len(values) // ASKED)], k, recall) if len(values) > k else 1.0
+        return pa.table({"reach": [reach]})
+
+    row = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).groupBy().applyInArrow(measure, "reach double").first()
+    return row[0] if row else 1.0
+
+
+def nearest(vectors: DataFrame, is_query: str, k: int, shard_rows: int = 16_384, query_rows: int = 2048,
+            reach: float | None = None, recall: float = 0.95) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found for each query among all other rows.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id.
     Score is the inner product in double precision; ties go to the smaller id.
     Unusable vectors take no part, and only vectors of the same size are compared.
+    Without a ``reach``, the least is taken that finds the share ``recall`` of them.
     Trees and blocks of queries are single rows, so each pair of them is one unit
     of work of bounded size.
     """
     rows = usable(vectors)
     count = rows.count()
+    reach = measured_reach(rows, k + 1, recall) if reach is None else reach
     shards, blocks = max(1, math.ceil(count / shard_rows)), max(1, math.ceil(rows.filter(is_query).count() / query_rows))
 
     def plant(table: pa.Table) -> pa.Table:
