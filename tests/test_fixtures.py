@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.operators import enrich, rates, ticks
 from tickflow.plans import inputs
-from tickflow.sources import files
+from tickflow.sources import files, growing
 
 FX_SCHEMA = "fetch_id long, base string, requested_at timestamp, fetched_at timestamp, http_status int, body string"
 
@@ -89,7 +89,7 @@ def test_raw_log_files_round_trip(spark, tmp_path):
     folder = tmp_path / "raw" / "core-usd" / "dt=2024-01-02"
     folder.mkdir(parents=True)
     (folder / "w00-00.jsonl").write_text("\n".join(LINES) + "\n")
-    back = files.read_log_files(spark, str(tmp_path / "raw")).orderBy("line_no").collect()
+    back = growing.read_log_files(spark, str(tmp_path / "raw")).orderBy("line_no").collect()
     assert [r["line"] for r in back] == LINES
     assert [r["line_no"] for r in back] == list(range(1, len(LINES) + 1))
     assert {r["feed"] for r in back} == {"core-usd"}

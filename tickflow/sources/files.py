@@ -89,27 +89,6 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_JSON_FORMAT).json(path)
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON Lines log files as log rows: log_file, line_no (1-based), feed, line.
-
-    Each file is read whole (log files are hourly, so small) and split into
-    numbered lines; the feed is the folder after ``raw/`` in the path.
-    Blank trailing lines are dropped.
-    """
-    files_ = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
-    lines = files_.select(
-        "path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line")
-    )
-    return lines.select(
-        F.regexp_extract("path", r"(raw/.*)$", 1).alias("log_file"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_extract("path", r"raw/([^/]+)/", 1).alias("feed"),
-        F.regexp_replace("line", r"\r$", "").alias("line"),
-    )
-
-
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines with the schema inferred from the data (one extra pass); malformed lines become NULL rows."""
     return spark.read.option("mode", "PERMISSIVE").json(path)

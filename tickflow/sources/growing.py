@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.window import Window
 
+from tickflow.operators import sequences
 from tickflow.sources.tables import dimension
 
 #: ``split`` is the byte position where the line's split begins, ``number`` the line's place in it from 0.
@@ -58,6 +59,8 @@ def lines_from(store: fs.FileSystem, path: str, start: int, end: int, first: boo
         while position < end:
             block = file.read(BLOCK)
             if not block:
+                if rest and not skip:  # a finished file may lack its last line feed
+                    yield [rest]
                 return
             *whole, rest = (rest + block).split(b"\n")
             if skip and whole:
@@ -81,19 +84,18 @@ class Split(InputPartition):
     first: bool
 
 
-class _Reader(DataSourceStreamReader):
+class _Files:
+    """The files of one folder, and the lines in parts of them."""
+
     def __init__(self, options: dict[str, str]):
         self.folder, self.split_bytes = options["path"], int(options.get("splitBytes", 64 << 20))
 
-    def initialOffset(self) -> dict:
-        return {}
-
-    def latestOffset(self) -> dict:
+    def _sizes(self) -> dict[str, int]:
         store, folder = opened(self.folder)
         found = store.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
-        return {x.path: _end_of_lines(store, x.path, x.size) for x in found if x.is_file and not x.base_name.startswith((".", "_"))}
+        return {x.path: x.size for x in found if x.is_file and not x.base_name.startswith((".", "_"))}
 
-    def partitions(self, start: dict, end: dict) -> list[Split]:
+    def _splits(self, start: dict, end: dict) -> list[Split]:
         return [Split(file, place, min(place + self.split_bytes, stop), place == start.get(file, 0))
                 for file, stop in sorted(end.items()) for place in range(start.get(file, 0), stop, self.split_bytes)]
 
@@ -108,8 +110,25 @@ class _Reader(DataSourceStreamReader):
             number += n
 
 
+class _StreamReader(_Files, DataSourceStreamReader):
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        store, _ = opened(self.folder)
+        return {path: _end_of_lines(store, path, size) for path, size in self._sizes().items()}
+
+    def partitions(self, start: dict, end: dict) -> list[Split]:
+        return self._splits(start, end)
+
+
+class _TableReader(_Files, DataSourceReader):
+    def partitions(self) -> list[Split]:
+        return self._splits({}, self._sizes())
+
+
 class GrowingLines(DataSource):
-    """Stream source ``growing_lines``; options: the folder as path, and splitBytes."""
+    """Source ``growing_lines`` of streams and tables; options: the folder as path, and splitBytes."""
 
     @classmethod
     def name(cls) -> str:
@@ -119,7 +138,10 @@ class GrowingLines(DataSource):
         return SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Reader(self.options)
+        return _StreamReader(self.options)
+
+    def reader(self, schema) -> DataSourceReader:
+        return _TableReader(self.options)
 
 
 def read_growing(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) -> DataFrame:
@@ -128,6 +150,19 @@ def read_growing(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     return spark.readStream.format("growing_lines").option("splitBytes", split_bytes).load(folder)
 
 
+def read_log_files(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) -> DataFrame:
+    """Finished JSON Lines log files as log rows: log_file, line_no (1-based), feed, line.
+
+    Files are read in splits, whatever their size. The feed is the folder after
+    ``raw/`` in the path. Carriage returns at the end of lines are dropped.
+    """
+    spark.dataSource.register(GrowingLines)
+    lines = sequences.materialize(spark.read.format("growing_lines").option("splitBytes", split_bytes).load(folder))
+    return with_positions(lines).select(
+        F.regexp_extract("file", r"(raw/.*)$", 1).alias("log_file"), F.col("position").alias("line_no"),
+        F.regexp_extract("file", r"raw/([^/]+)/", 1).alias("feed"), F.regexp_replace("line", r"\r$", "").alias("line"))
+
+
 def with_positions(lines: DataFrame) -> DataFrame:
     """Adds ``position``, the number of each line in its file from 1, to all lines read so far.
 

@@ -48,12 +48,13 @@ def fetches(fx_responses: DataFrame) -> DataFrame:
 def dimension(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast a small configuration table after checking its size.
 
-    The count runs over the configuration table only. Beyond the limit the
-    table is returned unhinted and the planner picks a shuffle join.
+    A broadcast passes through the driver in any case, so the rows that were
+    fetched to check their number are kept, and what they come from is computed
+    once. Beyond the limit the table is returned unhinted and the planner picks
+    a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df
 
 
 def feed_config(spark: SparkSession, root: str) -> DataFrame:
