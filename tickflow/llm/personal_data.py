@@ -204,31 +204,29 @@ class SpanModel:
 
 
 def train(docs: DataFrame, most: int = MOST_DOCUMENTS, precision: float = PRECISION) -> SpanModel | None:
-    """A model whose trees learn from at most ``most`` documents, and whose threshold is set on all others.
+    """A model whose trees learn from about ``most`` documents, and whose thresholds are set on all others.
 
-    The documents are chosen by a hash of their text from one half of those with
-    digits, an @ or an "at"; up to half of them look like they hold personal data, however
-    rare that is. None if they hold no strict match or nothing else to tell it
-    from; then only strict patterns count.
+    The documents are chosen by a hash from one half of those with digits, an @ or an
+    "at"; up to half of them look like they hold personal data, however rare that is.
+    None if they hold nothing personal or nothing else to tell it from; then only
+    strict patterns count.
     """
 
     def fit(table: pa.Table) -> pa.Table:
         x, y = _learn(sorted(table.column("text").to_pylist()))
-        trees = BoostedTrees().fit(np.array(x, float), np.array(y)) if 0 < sum(y) < len(y) else None
-        last = [max((mark for mark, own in zip(table.column("mark").to_pylist(), table.column("likely").to_pylist(), strict=True)
-                     if own == likely), default=-(2**63)) for likely in (True, False)]
-        return pa.table({"trees": [pickle.dumps(trees)], "last_likely": last[:1], "last_other": last[1:]})
-
-    marked = docs.select("text").filter(F.col("text").rlike(r"[0-9@]| at |[(\[]at[)\]]")).withColumns(
-        {"mark": F.xxhash64("text"), "likely": F.col("text").rlike(LIKELY)})
-    learning = F.col("mark").bitwiseAND(F.lit(1)) == 0
-    likely, other = (marked.filter(learning & kind).orderBy("mark").limit(most // 2) for kind in (F.col("likely"), ~F.col("likely")))
-    row = likely.union(other).groupBy().applyInArrow(fit, "trees binary, last_likely long, last_other long").first()
+        return pa.table({"trees": [pickle.dumps(BoostedTrees().fit(np.array(x, float), np.array(y)) if 0 < sum(y) < len(y) else None)]})
+
+    # Copies of a text are on one side of the split, but chosen by their ids, so that none of them crowds out the rest.
+    own = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    marked = docs.select("text", own.alias("own")).filter(F.col("text").rlike(r"[0-9@]| at |[(\[]at[)\]]"))
+    marked = marked.withColumn("likely", F.col("text").rlike(LIKELY))
+    half = F.xxhash64("text").bitwiseAND(F.lit(1)) == 0
+    counts = {likely: n for likely, n in marked.filter(half).groupBy("likely").count().collect()}
+    least = F.when(F.col("likely"), most / 2 / max(counts.get(True, 0), 1)).otherwise(most / 2 / max(counts.get(False, 0), 1))
+    learnt = half & (F.pmod("own", F.lit(1 << 30)) / F.lit(float(1 << 30)) < least)
+    row = marked.filter(learnt).select("text").groupBy().applyInArrow(fit, "trees binary").first()
     trees = pickle.loads(row[0]) if row else None
-    if trees is None:
-        return None
-    learnt = learning & (F.col("mark") <= F.when(F.col("likely"), row[1]).otherwise(row[2]))
-    return SpanModel(trees, _thresholds(marked.filter(~learnt).select("text"), trees, precision))
+    return trees and SpanModel(trees, _thresholds(marked.filter(~learnt).select("text"), trees, precision))
 
 
 def _thresholds(docs: DataFrame, trees: BoostedTrees, precision: float) -> dict[str, float]:
