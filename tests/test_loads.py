@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from tickflow import schemas
-from tickflow.plans import enrichment, incremental
+from tickflow import schemas, session
+from tickflow.plans import enrichment, incremental, layout
 from tickflow.sources import files
 from tickflow.sources.targets import ParquetTarget
 
@@ -69,3 +69,9 @@ def test_runs_stopped_at_any_step_load_every_tick_once(spark, small_root, tmp_pa
         target.append((rows if stop == "before clearing" else newest).select(*schemas.ENRICHED_COLUMNS))
     incremental.incremental_run(spark, small_root, target, paths)
     assert sorted(r.timestamp for r in target.read(spark).collect()) == want
+
+
+def test_an_empty_log_is_compacted_to_an_empty_view(spark):
+    base = session.work_dir(spark, "empty-log")
+    layout.compact(spark, spark.createDataFrame([], schemas.TICK_LOG_SCHEMA), "empty_log", base)
+    assert spark.table("empty_log").count() == 0

@@ -14,7 +14,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     """Write Parquet with microsecond timestamps.
 
     ``dynamic=True`` replaces only the partitions present in ``df``; a static
-    overwrite replaces the whole dataset and leaves an empty but readable
+    write makes or replaces the whole dataset and leaves an empty but readable
     dataset when ``df`` has no rows: a write by partition makes no file then,
     so one with nothing but the schema is added.
     """
@@ -26,7 +26,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
-    if partition_by and mode == "overwrite" and not dynamic and not rows.get["n"]:
+    if partition_by and mode != "append" and not dynamic and not rows.get["n"]:
         df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 
