@@ -1,5 +1,6 @@
 """Encoders, packing, classifiers, URL and quality rules, personal data and vector search on small rows."""
 
+import itertools
 import os
 import random
 import re
@@ -59,6 +60,21 @@ def test_sequences_are_full_and_hold_every_piece(spark):
     assert packing.pack(spark, pieces.limit(0), 32).count() == 0
 
 
+def test_exact_fills_match_all_combinations():
+    rng = random.Random(4)
+    for _ in range(30):
+        free = np.array([0, *(rng.choice([0, 0, 1, 2]) for _ in range(24))])
+        fills = packing.ExactFills(np.flatnonzero(free).tolist())
+        while free.any():  # counts only fall
+            stock = [x for x, n in enumerate(free.tolist()) for _ in range(n)]
+            for total in range(1, 25):
+                possible = [n for n in (1, 2, 3) if any(sum(x) == total for x in itertools.combinations(stock, n))]
+                found = fills.find(total, free)
+                assert (len(found) if found else None) == min(possible, default=None)
+                assert not found or (sum(found) == total and all(free[x] >= found.count(x) for x in found))
+            free[rng.choice(stock)] -= 1
+
+
 def test_rules_and_reputation(spark):
     urls = ["http://A.Example.net/en/1?x", "https://example.net/fr", "http://x.net", "ftp://b.example.com/de/", None, "no scheme", "http://good.org/a#b"]
     bad = [(100 + k, f"http://bad.test/{k}") for k in range(60)]

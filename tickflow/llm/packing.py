@@ -91,43 +91,59 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     return in_short_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def _exact_fill(gap: int, free: np.ndarray) -> list[int] | None:
-    """One, two or three free lengths that sum to ``gap``; the fewest and longest first."""
-
-    def pair(total: int) -> list[int] | None:
-        short = np.arange(1, total // 2 + 1)
-        good = short[(free[short] > 0) & (free[total - short] > (short * 2 == total))]
-        return [total - int(good[0]), int(good[0])] if len(good) else None
-
-    if free[gap] > 0:
-        return [gap]
-    if found := pair(gap):
-        return found
-    for longest in np.flatnonzero(free[:max(gap - 1, 0)])[::-1].tolist():
-        free[longest] -= 1
-        found = pair(gap - longest)
-        free[longest] += 1
-        if found:
-            return [longest, *found]
-    return None
+class ExactFills:
+    """Single lengths, pairs and triples by their sum; the fewest and longest come first.
+
+    Counts only fall while sequences are planned, so a combination that has run out
+    never comes back: it leaves its list, and each sum goes through its list once.
+    """
+
+    def __init__(self, lengths: Iterable[int]):
+        self.lengths = sorted(lengths)
+        self.known = set(self.lengths)
+        self.pairs: dict[int, list[tuple[int, int]]] = {}
+        self.tried: Counter[int] = Counter()
+
+    def _pair(self, total: int, free: np.ndarray, third: int = 0) -> tuple[int, int] | None:
+        """The pair with the longest piece; the count of a third piece must allow for it too."""
+        if total not in self.pairs:
+            self.pairs[total] = [(x, total - x) for x in self.lengths if x < total <= 2 * x and total - x in self.known]
+        pairs = self.pairs[total]
+        while pairs and not (free[pairs[-1][0]] > (2 * pairs[-1][0] == total) and free[pairs[-1][1]]):
+            pairs.pop()
+        return next((pair for pair in reversed(pairs) if all(free[x] >= (*pair, third).count(x) for x in pair)), None)
+
+    def find(self, total: int, free: np.ndarray) -> tuple[int, ...] | None:
+        """One to three lengths that sum to ``total``, of which ``free`` counts the pieces left."""
+        if free[total]:
+            return (total,)
+        if pair := self._pair(total, free):
+            return pair
+        while self.tried[total] < len(self.lengths):
+            longest = self.lengths[-1 - self.tried[total]]
+            if longest < total and free[longest] and (pair := self._pair(total - longest, free, longest)):
+                return (longest, *pair)
+            self.tried[total] += 1
+        return None
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
     """Lengths that share a sequence, and how many such sequences, for ``counts`` pieces of each length."""
     left, plan = counts.astype(np.int64).copy(), []
+    fills = ExactFills(np.flatnonzero(left).tolist())
     for longest in range(capacity, 0, -1):
         while left[longest] > 0:
             free, lengths, gap = left.copy(), [longest], capacity - longest
             free[longest] -= 1
             while gap:
-                more = _exact_fill(gap, free)
+                more = fills.find(gap, free)
                 if not more:
                     fitting = np.flatnonzero(free[:gap + 1])
                     if not len(fitting):
                         break
-                    more = [int(fitting[-1])]
+                    more = (int(fitting[-1]),)
                 lengths += more
-                np.subtract.at(free, more, 1)
+                np.subtract.at(free, list(more), 1)
                 gap -= sum(more)
             uses = Counter(lengths)
             times = min(int(left[x]) // n for x, n in uses.items())
