@@ -57,13 +57,28 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
-@pytest.mark.parametrize(("seed", "block_sets"), [(1, 4000), (2, 4000), (3, 7), (4, 20)])
+@pytest.mark.parametrize(("seed", "block_sets"), [(1, 4000), (2, 4000), (3, 7), (4, 20), (7, 2)])
 def test_groups_match_all_pairs(spark, seed, block_sets):
     rows = varied_texts(seed, 120)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert in_order(shingle_join.similar_groups(spark, docs, 5, block_sets).collect()) == in_order(groups(rows))
 
 
+def test_chains_of_shared_passages_are_split(spark):
+    """Each made-up text shares one passage with the next, so that all hang together but few are similar."""
+    passages = [" ".join(f"w{k}-{n}" for n in range(12)) for k in range(301)]
+    rows = [(k, f"{passages[k]} {passages[k + 1]}") for k in range(300)] + [(1000 + k, f"{passages[k]} {passages[k + 1]} end") for k in range(0, 300, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert in_order(shingle_join.similar_groups(spark, docs, 5, 10).collect()) == in_order(groups(rows))
+
+    sets = {k: {k, k + 1} for k in range(300)}
+    given = spark.createDataFrame([(k, 2, sorted(x)) for k, x in sets.items()], "node long, n int, shingles array<long>")
+    rare = given.selectExpr("node", "explode(shingles) shingle")
+    block = given.selectExpr("0L as group", "node")
+    _, left = shingle_join.deal_large_blocks(spark, given, block, rare, 10)
+    assert left.count() <= 4 * 2 * len(sets)  # in pieces of ten, 30 times as many as there are sets would move twice
+
+
 def test_groups_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, node string")
     assert shingle_join.similar_groups(spark, docs, 5).count() == 0

@@ -13,7 +13,9 @@ grouped by the links that connect them. The search runs in three steps:
 
 Documents with equal sets count as one node throughout. A block is searched only
 until each of its sets is in one group or has been a query, so a block of near
-copies costs little more than a single search. Larger blocks are split.
+copies costs little more than a single search. A block too large for one task is
+split by the rare shingles that its sets share, or into pieces that are compared
+with each other, whichever moves fewer sets.
 """
 
 from __future__ import annotations
@@ -184,42 +186,78 @@ def links(spark: SparkSession, docs: DataFrame, parts: int, block_sets: int = BL
         return _link_table(_block_links(*_columns(rows)))
 
     small = members.join(large, "block", "left_anti").groupBy("block").applyInArrow(search, "a long, b long")
-    return small.union(_large_block_links(members, large, block_sets)) if large.head(1) else small
+    if not large.head(1):
+        return small
+    stars, dealt_sets = deal_large_blocks(spark, sets, blocks.join(large, "block").select(F.col("block").alias("group"), "node"), rare, block_sets)
+    return small.union(stars).union(dealt_sets.groupBy("group", "piece", "turn").applyInArrow(_asked_links, "a long, b long"))
 
 
-def _large_block_links(members: DataFrame, large: DataFrame, block_sets: int) -> DataFrame:
-    """The same for blocks with more sets than one task takes.
-
-    All sets are compared with one of their block. Those linked to it are in one
-    group and needn't be compared with each other, which leaves little in a block
-    of near copies. The others are compared with the whole block, piece by piece.
-    """
+def _compared_with_first(spark: SparkSession, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, node, first, linked): whether each set is linked with the one of the smallest node of its group."""
     part, whole = SHARE
-    heads = members.filter("node = block").select("block", F.col("n").alias("head_n"), F.col("shingles").alias("head"))
-    shared = F.size(F.array_intersect("shingles", "head"))
-    linked = F.col("node") == F.col("block")
-    linked = linked | (shared * whole >= (F.col("n") + F.col("head_n") - shared) * part)
-    tested = members.join(large, "block").join(heads, "block").withColumn("linked", linked).drop("head", "head_n")
-    stars = tested.filter("linked").select(F.col("node").alias("a"), F.col("block").alias("b"))
-    others = tested.filter("not linked").groupBy("block").agg(F.count("*").alias("others"))
-    pieces, turns = F.ceil(F.col("count") / block_sets), F.ceil(F.col("others") / block_sets)
-    tested = tested.join(others, "block").withColumns({"pieces": pieces.cast("int"), "turns": turns.cast("int")})
-    piece = F.pmod(F.xxhash64("node"), "pieces")
-    index = tested.select("block", "node", "n", "shingles", F.lit(False).alias("query"), piece.alias("piece"),
-                          F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
-    queries = tested.filter("not linked").select("block", "node", "n", "shingles", F.lit(True).alias("query"),
-                                                 F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - F.lit(1).cast("long"))).alias("piece"),
-                                                 F.pmod(F.xxhash64("node"), "turns").cast("int").alias("turn"))
-
-    def search(rows: pa.Table) -> pa.Table:
-        asked = rows.column("query").to_numpy(zero_copy_only=False)
-        nodes, sets, sizes = _columns(rows.filter(pa.array(~asked)))
-        index, found = InvertedLists(sets, sizes), []
-        for node, shingles, size in zip(*_columns(rows.filter(pa.array(asked))), strict=True):
-            found += [(node, nodes[k]) for k in index.search(shingles, int(size)).tolist()]
-        return _link_table(found)
-
-    return stars.union(index.union(queries).groupBy("block", "piece", "turn").applyInArrow(search, "a long, b long"))
+    first = groups.groupBy("group").agg(F.min("node").alias("first")).join(
+        sets.select(F.col("node").alias("first"), F.col("n").alias("first_n"), F.col("shingles").alias("first_shingles")), "first")
+    shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    linked = (F.col("node") == F.col("first")) | (shared * whole >= (F.col("n") + F.col("first_n") - shared) * part)
+    folder = work_dir(spark, "compared")
+    groups.join(sets, "node").join(first, "group").select("group", "node", "first", linked.alias("linked")).write.parquet(folder)
+    return spark.read.schema("group long, node long, first long, linked boolean").parquet(folder)
+
+
+def deal_large_blocks(spark: SparkSession, sets: DataFrame, groups: DataFrame, rare: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) found in blocks with more sets than one task takes, and what is left to search there.
+
+    ``groups`` has the block of each node as ``group``, and ``rare`` the shingles of
+    which linked sets share one. All sets are compared with the first of their
+    block. Those linked with it are connected and needn't be compared with each
+    other, which leaves little in a block of near copies. Where sets hang together
+    by chains of single shingles, the others only meet the sets that share a rare
+    shingle with them. The second table has the sets of each group, piece and turn:
+    those ``asked`` are to be compared with all that aren't.
+    """
+    counts = [F.count("*").alias("sets"), F.count_if("asked").alias("n_asked")]
+    pieces, turns = F.ceil(F.col("sets") / block_sets), F.ceil(F.col("n_asked") / block_sets)
+    moved = F.col("sets") * turns + F.col("n_asked") * pieces
+
+    tested = _compared_with_first(spark, sets, groups)
+    stars = tested.filter("linked and node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    left = tested.select("group", "node", (~F.col("linked")).alias("asked"))
+    meeting = left.join(rare, "node")
+    shingles = meeting.groupBy("group", "shingle").agg(*counts).filter("n_asked > 0 and sets > 1")
+    ways = left.groupBy("group").agg(*counts).select("group", moved.alias("whole")).join(
+        shingles.groupBy("group").agg(F.sum(moved).alias("split")), "group")
+    whole = left.join(ways.filter("whole <= split"), "group").select("group", "node", "asked")
+    split = shingles.join(ways.filter("split < whole"), "group").select("group", "shingle", "sets")
+    split = meeting.join(split, ["group", "shingle"]).select(F.col("shingle").alias("group"), "node", "asked", "sets")
+
+    # A shingle that very many sets share is most likely one of near copies again.
+    common = split.filter(F.col("sets") > block_sets)
+    if common.head(1):
+        tested = _compared_with_first(spark, sets, common.select("group", "node"))
+        stars = stars.union(tested.filter("linked and node != first").select("node", "first"))
+        split = split.filter(F.col("sets") <= block_sets).drop("sets").union(tested.select("group", "node", ~F.col("linked")))
+    else:
+        split = split.drop("sets")
+
+    left = whole.union(split)
+    sizes = left.groupBy("group").agg(*counts).filter("n_asked > 0").select("group", pieces.cast("int").alias("pieces"), turns.cast("int").alias("turns"))
+    left = left.join(sizes, "group").join(sets, "node")
+    piece, turn = (F.pmod(F.xxhash64("node"), name).cast("int") for name in ("pieces", "turns"))
+    every = [F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("pieces", "turns")]
+    names = ["group", "node", "n", "shingles"]
+    index = left.select(*names, F.lit(False).alias("asked"), piece.alias("piece"), every[1].alias("turn"))
+    queries = left.filter("asked").select(*names, "asked", every[0].alias("piece"), turn.alias("turn"))
+    return stars, index.union(queries)
+
+
+def _asked_links(rows: pa.Table) -> pa.Table:
+    """Links between the sets asked for and the others."""
+    asked = rows.column("asked").to_numpy(zero_copy_only=False)
+    nodes, sets, sizes = _columns(rows.filter(pa.array(~asked)))
+    index, found = InvertedLists(sets, sizes), []
+    for node, shingles, size in zip(*_columns(rows.filter(pa.array(asked))), strict=True):
+        found += [(node, nodes[k]) for k in index.search(shingles, int(size)).tolist()]
+    return _link_table(found)
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, parts: int | None = None, block_sets: int = BLOCK_SETS) -> DataFrame:
