@@ -1,8 +1,10 @@
 """Writes that follow the size of a day, streams with late files, and shuffles without line texts."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickflow import session
+from tickflow import schemas, session
+from tickflow.operators import market, ticks
 from tickflow.plans import enrichment, reports
 from tickflow.sources import tables
 from tickflow.streaming import common, jobs
@@ -41,6 +43,19 @@ def test_candles_shuffle_line_text_only_where_the_scan_has_few_parts(spark, smal
             spark.conf.unset(name)
 
 
+def line(number: int, time: str, prices: str) -> tuple:
+    """A log line made up for these tests."""
+    return "a", number, "f", f'{{{prices}, "timestamp": "2024-01-0{time}"}}'
+
+
+def test_streamed_quotes_count_from_the_earliest_line(spark):
+    """A tick's state is one row, from which later lines fill in only what earlier ones lack."""
+    lines = [line(2, "1T10:00:00", '"coin": {"usd": 2}, "gem": {"usd": 8}'), line(1, "1T10:00:00", '"coin": {"usd": 1}, "gem": {"usd": null}')]
+    feeds = spark.createDataFrame([("f", ["coin", "gem"], ["usd"])], "feed string, asset_ids array<string>, vs_currencies array<string>")
+    lists = ticks.quote_lists(ticks.parse_log(spark.createDataFrame(lines, schemas.TICK_LOG_SCHEMA)), feeds)
+    assert {(r.asset_id, r.price) for r in ticks.streamed_quotes(lists).collect()} == {("coin", 1.0), ("gem", 8.0)}
+
+
 def test_late_files_are_kept(spark, small_root):
     """The oldest lines arrive last, in a second run of the stream."""
     lines = tables.log_lines(tables.table(spark, small_root, "tick_log"))
