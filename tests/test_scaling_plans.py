@@ -56,6 +56,18 @@ def test_streamed_quotes_count_from_the_earliest_line(spark):
     assert {(r.asset_id, r.price) for r in ticks.streamed_quotes(lists).collect()} == {("coin", 1.0), ("gem", 8.0)}
 
 
+def quotes_that_count(spark, lines: list[tuple]):
+    feeds = spark.createDataFrame([("f", ["coin", "gem"], ["usd"])], "feed string, asset_ids array<string>, vs_currencies array<string>")
+    parsed = ticks.parse_log(spark.createDataFrame(lines, schemas.TICK_LOG_SCHEMA))
+    return ticks.counted_quotes(ticks.quote_lists(parsed, feeds), lambda q: q["price"].isNotNull())
+
+
+def test_each_quote_counts_from_the_earliest_line_that_has_it(spark):
+    lines = [line(2, "1T10:00:00", '"coin": {"usd": 2}, "gem": {"usd": 8}'), line(1, "1T10:00:00", '"coin": {"usd": 1}, "gem": {"usd": null}'),
+             line(1, "1T10:00:00", '"coin": {"usd": 1}, "gem": {"usd": null}'), line(3, "1T10:00:00", '"coin": {"usd": "3"}, "gem": {"usd": 9}')]
+    assert {(r.asset_id, r.line_no, r.price) for r in quotes_that_count(spark, lines).collect()} == {("coin", 1, 1.0), ("gem", 2, 8.0)}
+
+
 def test_late_files_are_kept(spark, small_root):
     """The oldest lines arrive last, in a second run of the stream."""
     lines = tables.log_lines(tables.table(spark, small_root, "tick_log"))
