@@ -68,6 +68,13 @@ def test_each_quote_counts_from_the_earliest_line_that_has_it(spark):
     assert {(r.asset_id, r.line_no, r.price) for r in quotes_that_count(spark, lines).collect()} == {("coin", 1, 1.0), ("gem", 2, 8.0)}
 
 
+def test_runs_of_one_price_go_on_over_hours(spark):
+    times = [f"1T{hour}:{minute}:00" for hour in (10, 11, 13) for minute in (10, 20)]
+    lines = [line(n, time, f'"coin": {{"usd": {5 if n else 4}}}') for n, time in enumerate(times)]
+    runs = market.stuck_quotes(quotes_that_count(spark, lines), 3).collect()
+    assert [(r.run_start.hour, r.run_end.hour, r.quotes, r.price) for r in runs] == [(10, 13, 5, 5.0)]
+
+
 def test_late_files_are_kept(spark, small_root):
     """The oldest lines arrive last, in a second run of the stream."""
     lines = tables.log_lines(tables.table(spark, small_root, "tick_log"))
