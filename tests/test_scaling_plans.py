@@ -43,6 +43,14 @@ def test_candles_shuffle_line_text_only_where_the_scan_has_few_parts(spark, smal
             spark.conf.unset(name)
 
 
+@pytest.mark.parametrize("run", [reports.run_hourly_candles, reports.run_daily_return_volatility, reports.run_implied_rate_check])
+def test_quotes_are_unfolded_after_their_lines_are_dealt(spark, small_root, run):
+    """Only lines with all their quotes are shuffled, not each quote, and an array of quotes is worked out once."""
+    plan = run(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(feed" not in plan[:plan.index("inline(")]
+    assert "size(flatten" not in plan
+
+
 def line(number: int, time: str, prices: str) -> tuple:
     """A log line made up for these tests."""
     return "a", number, "f", f'{{{prices}, "timestamp": "2024-01-0{time}"}}'
