@@ -2,10 +2,13 @@
 
 import itertools
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.functions import json
 from tickflow.operators import market, ticks
 from tickflow.streaming import common, jobs
 
@@ -71,6 +74,34 @@ def test_alerts_are_delivered_and_withdrawn_during_the_stream(spark, tmp_path):
     assert [[x.price for x in r.alerts] for r in told] == [[], [110.0], [100.0]]
 
 
+def test_moves_of_many_close_ticks(spark):
+    """Each quote finds its earlier one by a search, and not by a frame that is gone through for each row."""
+    rnd, lines, first = random.Random(4), [], {}
+    for n in range(3000):  # made-up prices within eight hours, some of them logged twice
+        time, asset, price = rnd.randrange(8 * 3600 // 5) * 5_000_000, rnd.choice(["coin", "gem"]), rnd.uniform(95, 105)
+        lines.append((f"{n:04}", 1, "f", time, [(asset, "usd", price)]))
+        first.setdefault((asset, time), price)
+    lists = spark.createDataFrame(lines, "log_file string, line_no long, feed string, t long, quotes array<struct<asset_id:string,currency:string,price:double>>")
+    moves = market.price_moves(lists.withColumn("tick_time", F.timestamp_micros("t")), 0.02)
+    want = set()
+    for (asset, time), price in first.items():
+        start = min(t for a, t in first if a == asset and time - 3_600_000_000 <= t <= time)
+        if start < time and abs(price / first[asset, start] - 1) >= 0.02:
+            want.add((asset, time, price, start, first[asset, start]))
+    found = moves.select("asset_id", F.unix_micros("tick_time"), "price", F.unix_micros("from_time"), "from_price").collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert "Window" not in moves._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_read_by_one_rule(spark):
+    """Python finds a JSON object in the same texts as Spark; these are made up, many of them damaged."""
+    texts = ["{}", '{"a": 1, "a": 2}', '{"a": NaN}', '{"a": -Infinity}', '{"a": 01}', '{"a": .5}', '{"a": 1e999}', '{"a": 1} x', ' {"a": 1}\n', '\ufeff{"a": 1}',
+             '{"a": "\\ud800"}', '{"a": "x\ty"}', "{'a': 1}", '{"a": 1,}', "[1]", "null", "", '{"a": 1}\0', '{"a": 1},{"b": 1}', '{"a": 1', None]
+    lines = spark.createDataFrame(list(enumerate(texts)), "n int, line string")
+    found = json.with_object(lines, "line", "obj").where("obj is not null").collect()
+    assert sorted(r.n for r in found) == [n for n, text in enumerate(texts) if json.read_object(text) is not None]
+
+
 def test_late_and_repeated_rows_are_written_once(spark, tmp_path):
     out, days = f"{tmp_path}/out", ["2024-01-01", "2024-01-02", None]
     batches = [[(1, days[0]), (2, days[1])], [(3, days[1]), (1, days[0]), (4, None)], [(4, None), (5, days[0]), (5, days[0])], []]
