@@ -95,3 +95,14 @@ def test_late_files_are_kept(spark, small_root):
     written = [spark.read.parquet(f"{base}/{name}").select("log_file", "line_no") for name in ("bad", "sound")]
     found = written[0].union(written[1])
     assert found.count() == found.distinct().count() == lines.count()
+
+
+def test_medians_of_a_feed_are_taken_from_whole_lines(spark):
+    """Copies of a tick count once, from the earliest line with a price, and a currency without a rate doesn't count."""
+    lines = [line(1, "1T10:00:00", '"coin": {"usd": 0, "eur": 8}'), line(2, "1T10:00:00", '"coin": {"usd": 5, "eur": 100}'), line(3, "1T10:00:00", '"coin": {"usd": 50}'),
+             line(4, "1T10:59:59", '"coin": {"usd": 7, "chf": 900}'), line(5, "1T11:00:00", '"coin": {"chf": 900}, "gem": {"usd": 3, "eur": 10}'), line(6, "1T17:00:00", '"coin": {"chf": 1}')]
+    feeds = spark.createDataFrame([("f", ["coin", "gem"], ["usd", "eur", "chf"])], "feed string, asset_ids array<string>, vs_currencies array<string>")
+    rates = F.array(F.struct(F.lit("eur").alias("currency"), F.lit(2.0).alias("rate")))
+    medians = market.feed_medians(ticks.quote_lists(spark.createDataFrame(lines, schemas.TICK_LOG_SCHEMA), feeds).withColumn("rates", rates))
+    assert sorted((r.asset_id, r.hour_start.hour, r.own) for r in medians.collect()) == [("coin", 10, 5.0), ("gem", 11, 4.0)]
+    assert "Window" not in medians._jdf.queryExecution().executedPlan().toString()
